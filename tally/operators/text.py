@@ -47,13 +47,15 @@ def bigram_counts(lines: DataFrame, col: str = "line") -> DataFrame:
     return term_counts(bigrams(lines, col))
 
 
-def key_value_records(df: DataFrame, col: str = "line") -> DataFrame:
+def key_value_records(df: DataFrame, col: str = "line", strip_cr: bool = True) -> DataFrame:
     """Adds ``term`` and ``raw_value``: the line split at its first tab.
 
-    One trailing CR is removed first. Nothing is trimmed or parsed; a line
-    without a tab gives ``raw_value = ''``. Also adds ``has_tab``.
+    One trailing CR is removed first (unless ``strip_cr`` is false). Nothing
+    is trimmed or parsed; a line without a tab gives ``raw_value = ''``.
+    Also adds ``has_tab``.
     """
-    key, value, has_tab = split_first_tab(strip_trailing_cr(col))
+    line = strip_trailing_cr(col) if strip_cr else F.col(col)
+    key, value, has_tab = split_first_tab(line)
     return df.withColumn("term", key).withColumn("raw_value", value).withColumn("has_tab", has_tab)
 
 
