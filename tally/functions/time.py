@@ -24,15 +24,14 @@ def _col(c: Column | str) -> Column:
 def parse_wallclock(text: Column | str) -> Column:
     """``TIMESTAMP_NTZ`` of a ``y-M-d H:m:s`` string, or null when it is no valid time.
 
-    Invalid calendar dates (``2024-02-30``), out-of-range fields, other
-    separators and empty or null input all give null, whatever the ANSI
-    setting.
+    One pattern test fixes the layout (four-digit year, one space, no zone,
+    no fraction); the built-in cast to ``TIMESTAMP_NTZ`` then accepts
+    unpadded fields and rejects impossible dates such as ``2024-02-30`` and
+    out-of-range fields. ``try_cast`` makes both null under any ANSI
+    setting, and a zone-free type is never shifted by the session zone.
     """
     t = _col(text)
-    fields = [F.regexp_extract(t, WALLCLOCK_PATTERN, i).cast("int") for i in range(1, 7)]
-    ok = t.rlike(WALLCLOCK_PATTERN)
-    valid_fields = (fields[3] < 24) & (fields[4] < 60) & (fields[5] < 60)
-    return F.when(ok, F.when(valid_fields, F.try_make_timestamp_ntz(*fields)))
+    return F.when(t.rlike(WALLCLOCK_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def weekday_name(ts: Column | str) -> Column:
