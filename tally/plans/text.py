@@ -271,3 +271,29 @@ SELECT term, raw_value FROM ({_KV_SQL}) WHERE source = 'bigrams'
   AND len(string_split(term, ' ')) >= 2
   AND (string_split(term, ' ')[1] = 'like' OR string_split(term, ' ')[2] = 'like')
 """
+
+
+# ----------------------------------------------------------------- estimates
+
+
+def approx_distinct_bigrams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row ``n_distinct``: HyperLogLog++ estimate of the distinct bigrams of the corpus."""
+    from tally.operators.sketches import approx_distinct
+
+    return approx_distinct(text.bigrams(_lines(spark, base_dir)), "term")
+
+
+def approx_top_bigrams(spark: SparkSession, base_dir: str, support: float = 0.001, error: float = 0.00005) -> DataFrame:
+    """``(term, est_freq)``: the heaviest bigrams with approximate counts (see ``heavy_hitters``)."""
+    from tally.operators.sketches import heavy_hitters
+
+    return heavy_hitters(text.bigrams(_lines(spark, base_dir)), support, error)
+
+
+def approx_frequency_quantiles(spark: SparkSession, base_dir: str, levels=(0.5, 0.9, 0.99)) -> DataFrame:
+    """``(level, freq_value)``: approximate quantiles of well-formed word frequencies."""
+    from tally.operators.sketches import approx_quantiles
+
+    recs = text.frequency_records(_freq_source(spark, base_dir, "words"))
+    q = approx_quantiles(recs, "freq", levels)
+    return q.select(F.col("level"), F.col("value").cast("bigint").alias("freq_value"))
