@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.sources.checkpoints import require_checkpoint_dir
+
 
 @dataclass
 class BiasModel:
@@ -30,6 +32,7 @@ def fit_biases(ratings: DataFrame, lam: float = 10.0, rounds: int = 10) -> BiasM
     ratings, then ``b_u = sum(r - mu - b_p) / (lam + n_u)`` with the new
     ``b_p``; ``n`` counts ratings. All offsets start at 0.
     """
+    require_checkpoint_dir(ratings.sparkSession)
     mu = ratings.agg(F.avg("score").alias("mu"))
     base = ratings.select(
         "user_id", "product_id", (F.col("score") - mu.select("mu").scalar()).alias("resid")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.sources.checkpoints import require_checkpoint_dir
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
     """``(node, component, n_members)`` for every node on at least one edge.
@@ -22,6 +24,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     (the bound only guards against a malformed input; label propagation
     needs about as many rounds as the graph's diameter).
     """
+    require_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).filter(F.col("src") != F.col("dst"))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()

@@ -35,6 +35,11 @@ def review_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ratings.valid_reviews(_reviews(spark, base_dir).select(*cols)).select(*cols)
 
 
+REVIEW_QUARANTINE_SQL = """
+SELECT * FROM reviews WHERE NOT coalesce(regexp_full_match(score, '[-+]?[0-9]*\\.?[0-9]+'), false)
+"""
+
+
 def review_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews without a numeric score, every column unchanged."""
     return ratings.invalid_reviews(_reviews(spark, base_dir))

@@ -297,3 +297,11 @@ def approx_frequency_quantiles(spark: SparkSession, base_dir: str, levels=(0.5,
     recs = text.frequency_records(_freq_source(spark, base_dir, "words"))
     q = approx_quantiles(recs, "freq", levels)
     return q.select(F.col("level"), F.col("value").cast("bigint").alias("freq_value"))
+
+
+FREQUENCY_RECORD_COUNTS_SQL = f"""
+SELECT count_if(ok)::BIGINT AS kept, count_if(NOT ok)::BIGINT AS dropped FROM (
+  SELECT coalesce(has_tab AND regexp_full_match(raw_value, '[+-]?[0-9]+')
+                  AND TRY_CAST(raw_value AS BIGINT) IS NOT NULL, false) AS ok
+  FROM ({_KV_SQL}))
+"""
