@@ -92,3 +92,38 @@ def first_rows(df: DataFrame, n: int = 10, order_by: Sequence[Column] | None = N
     if order_by:
         return df.orderBy(*order_by).limit(n)
     return df.limit(n)
+
+
+def drop_header(lines: DataFrame, rule: str, value: str, col: str = "line", sep: str = ",", field: int = 0) -> DataFrame:
+    """Drops header rows anywhere in the input, by one of three rules.
+
+    * ``rule='equals'``: the whole line equals ``value``.
+    * ``rule='field'``: field ``field`` (split at ``sep``) equals ``value``, ignoring case.
+    * ``rule='contains'``: the line contains ``value``. This also drops data
+      rows that happen to contain it, so prefer the other two.
+    """
+    line = F.col(col)
+    if rule == "equals":
+        is_header = line == F.lit(value)
+    elif rule == "field":
+        is_header = F.lower(F.get(F.split(line, _literal_pattern(sep), -1), field)) == F.lit(value.lower())
+    elif rule == "contains":
+        is_header = line.contains(value)
+    else:
+        raise ValueError(f"unknown header rule {rule!r}")
+    return lines.filter(~F.coalesce(is_header, F.lit(False)))
+
+
+def _literal_pattern(sep: str) -> str:
+    import re
+
+    return re.escape(sep)
+
+
+def project_fields(lines: DataFrame, sep: str, fields: dict[str, int], col: str = "line") -> DataFrame:
+    """Picks, reorders and names fields by position, splitting at every ``sep`` and ignoring quotes.
+
+    A missing field is null.
+    """
+    parts = F.split(F.col(col), _literal_pattern(sep), -1)
+    return lines.select(*[F.get(parts, i).alias(name) for name, i in fields.items()])

@@ -202,12 +202,12 @@ def top_partners(pair_counts: DataFrame, k: int = 10) -> DataFrame:
     the shuffle, so a product with very many partners sends at most ``k``
     rows per task rather than all of them.
     """
-    both = pair_counts.select(
-        F.col("item_a").alias("product_id"), F.col("item_b").alias("partner_id"), F.col("freq").alias("shared")
-    ).unionByName(
-        pair_counts.select(
-            F.col("item_b").alias("product_id"), F.col("item_a").alias("partner_id"), F.col("freq").alias("shared")
-        )
+    mirrored = F.array(
+        F.struct(F.col("item_a").alias("product_id"), F.col("item_b").alias("partner_id")),
+        F.struct(F.col("item_b").alias("product_id"), F.col("item_a").alias("partner_id")),
+    )
+    both = pair_counts.select(F.explode(mirrored).alias("_p"), F.col("freq").alias("shared")).select(
+        "_p.product_id", "_p.partner_id", "shared"
     )
     w = Window.partitionBy("product_id").orderBy(F.desc("shared"), F.asc("partner_id"))
     return both.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= k)
