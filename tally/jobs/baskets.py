@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tally.jobs.common import JobResult
 from tally.operators.baskets import ordered_pair_counts
@@ -21,7 +22,8 @@ def top_pairs_job(
     ``top_path`` as one file. The top-k step keeps ``k`` rows per task, so
     it never sorts all pairs.
     """
-    counts = ordered_pair_counts(read_baskets(spark, input_path))
+    baskets = read_baskets(spark, input_path).withColumn("line_no", F.monotonically_increasing_id())
+    counts = ordered_pair_counts(baskets, key="line_no")
     write_key_values(counts, counts_path, ["item_a", "item_b"], "freq")
     stored = read_pair_frequencies(spark, counts_path)
     best = top_pairs(stored, k)

@@ -4,9 +4,9 @@ unordered pairs and their ranking.
 Pair counts grow with the square of a basket's size, so no operator builds
 an array of all pairs: pairs are emitted by exploding in two steps and are
 counted by a partial-then-final aggregate. Per-owner item sets are never
-collected to generate pairs; they are joined on the owner instead, which
-lets adaptive execution split an owner with a huge number of items over
-several tasks.
+collected to generate pairs; they are joined on the owner instead. A basket
+or owner with more than ``PAIR_BLOCK`` items is cut into blocks and paired
+block by block, so its quadratic number of pairs is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -27,7 +27,32 @@ def parse_baskets(df: DataFrame, col: str = "line") -> DataFrame:
     return df.withColumn("basket_id", F.get(fields, 0)).withColumn("items", F.slice(fields, 2, F.size(fields)))
 
 
-def ordered_pair_counts(baskets: DataFrame, items: str = "items") -> DataFrame:
+# Items per block when a large group's pairs are spread over tasks: one task
+# emits at most about PAIR_BLOCK * PAIR_BLOCK pairs of any group.
+PAIR_BLOCK = 1024
+
+
+def _block_pairs(tagged: DataFrame, group: list[str], left_cols: list[str], right_cols: list[str]) -> DataFrame:
+    """Joins the rows of each group with themselves, one join key per pair of blocks.
+
+    ``tagged`` carries ``_blk`` (the row's block) and ``_nb`` (blocks in its
+    group). A row of block ``b`` meets every block ``>= b`` on the left side
+    and every block ``<= b`` on the right, so each block pair ``(bi, bj)`` with
+    ``bi <= bj`` is one key of the join and lands in its own task. A group of
+    one block is a plain self-join on the group.
+    """
+    left = tagged.select(
+        *group, *left_cols, F.col("_blk").alias("_bi"), F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_bj")
+    )
+    right = tagged.select(
+        *group, *right_cols, F.col("_blk").alias("_bj"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blk"))).alias("_bi")
+    )
+    return left.join(right, [*group, "_bi", "_bj"])
+
+
+def ordered_pair_counts(
+    baskets: DataFrame, items: str = "items", key: str | None = None, block: int = PAIR_BLOCK
+) -> DataFrame:
     """``(item_a, item_b, freq)``: directed co-occurrences over all baskets.
 
     Every ordered pair of positions whose items differ counts once, so a
@@ -35,12 +60,43 @@ def ordered_pair_counts(baskets: DataFrame, items: str = "items") -> DataFrame:
     ``(B,A) = 2``. The counts are symmetric, so only position pairs ``i < j``
     are emitted, keyed by the smaller item first; the mirrored row is added
     after aggregation. That halves the rows that reach the shuffle.
+
+    A basket of at most ``block`` items makes its pairs in the task that
+    reads it, by exploding twice. A larger basket is cut into blocks of
+    positions and paired by a join with one key per block pair, so its
+    quadratic number of pairs is spread over many tasks. ``key`` names a
+    column that identifies a basket (a generated id is used otherwise).
     """
-    first = baskets.select(F.posexplode(items).alias("_i", "_a"), F.col(items).alias("_items"))
-    pairs = first.select(
+    sized = baskets.withColumn("_n", F.size(items))
+
+    small = sized.filter(F.col("_n") <= block)
+    first = small.select(F.posexplode(items).alias("_i", "_a"), F.col(items).alias("_items"))
+    small_pairs = first.select(
         "_a", F.explode(F.slice("_items", F.col("_i") + 2, F.size("_items"))).alias("_b")
     ).filter(F.col("_a") != F.col("_b"))
-    keyed = pairs.select(F.least("_a", "_b").alias("_lo"), F.greatest("_a", "_b").alias("_hi"))
+
+    # The basket id is fixed in its own projection, before the explode, so
+    # every position of a basket carries the same id.
+    basket_key = F.col(key) if key else F.monotonically_increasing_id()
+    large = sized.filter(F.col("_n") > block).withColumn("_g", basket_key)
+    positions = large.select("_g", "_n", F.posexplode(items).alias("_i", "_item")).select(
+        "_g",
+        "_i",
+        "_item",
+        F.floor(F.col("_i") / block).cast("bigint").alias("_blk"),
+        F.ceil(F.col("_n") / block).cast("bigint").alias("_nb"),
+    )
+    joined = _block_pairs(
+        positions,
+        ["_g"],
+        [F.col("_i").alias("_il"), F.col("_item").alias("_a")],
+        [F.col("_i").alias("_ir"), F.col("_item").alias("_b")],
+    )
+    large_pairs = joined.filter((F.col("_il") < F.col("_ir")) & (F.col("_a") != F.col("_b"))).select("_a", "_b")
+
+    keyed = small_pairs.unionByName(large_pairs).select(
+        F.least("_a", "_b").alias("_lo"), F.greatest("_a", "_b").alias("_hi")
+    )
     counts = keyed.groupBy("_lo", "_hi").agg(F.count(F.lit(1)).alias("freq"))
     both = F.array(
         F.struct(F.col("_lo").alias("item_a"), F.col("_hi").alias("item_b")),
@@ -71,14 +127,24 @@ def item_sets(pairs: DataFrame, owners: DataFrame | None = None) -> DataFrame:
     return grouped.withColumn("n_items", F.size("items").cast("bigint"))
 
 
-def unordered_pair_counts(owner_item: DataFrame) -> DataFrame:
+def unordered_pair_counts(owner_item: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """``(item_a, item_b, freq)``: owners whose item set holds both, ``item_a < item_b``.
 
-    ``owner_item`` must be distinct ``(owner, item)`` rows. The pairs come
-    from joining it with itself on the owner, so one owner's pairs are not
-    bound to a single task: adaptive execution splits a skewed owner.
+    ``owner_item`` must be distinct ``(owner, item)`` rows. Pairs come from
+    joining it with itself on the owner; an owner with more than ``block``
+    items is cut into hash blocks of items and joined block pair by block
+    pair, so the pairs of one very large owner are made by many tasks.
     """
-    left = owner_item.select("owner", F.col("item").alias("item_a"))
-    right = owner_item.select("owner", F.col("item").alias("item_b"))
-    pairs = left.join(right, "owner").filter(F.col("item_a") < F.col("item_b"))
+    sizes = owner_item.groupBy("owner").agg(F.count(F.lit(1)).alias("_n"))
+    n_blocks = F.ceil(F.col("_n") / block).cast("bigint")
+    tagged = owner_item.join(sizes, "owner").select(
+        "owner",
+        "item",
+        n_blocks.alias("_nb"),
+        F.pmod(F.xxhash64("item"), n_blocks).alias("_blk"),
+    )
+    joined = _block_pairs(tagged, ["owner"], [F.col("item").alias("_l")], [F.col("item").alias("_r")])
+    # Inside one block each pair appears in both orders; across blocks once.
+    kept = joined.filter((F.col("_l") != F.col("_r")) & ((F.col("_bi") < F.col("_bj")) | (F.col("_l") < F.col("_r"))))
+    pairs = kept.select(F.least("_l", "_r").alias("item_a"), F.greatest("_l", "_r").alias("item_b"))
     return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("freq"))

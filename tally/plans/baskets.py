@@ -41,7 +41,7 @@ GROUP BY 1, 2
 
 def basket_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(item_a, item_b, freq)``: directed co-occurrences, repeated items multiplying."""
-    return ops.ordered_pair_counts(baskets(spark, base_dir))
+    return ops.ordered_pair_counts(baskets(spark, base_dir), key="line_id")
 
 
 TOP_PAIRS_SQL = f"""

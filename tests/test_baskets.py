@@ -102,3 +102,26 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, query, sql):
     base = f"{data_root}/{folder}"
     assert_matches_sql(query(spark, base), base, sql)
+
+
+def test_large_baskets_are_split_into_blocks(spark):
+    import random
+
+    rng = random.Random(3)
+    # A few baskets far above the block size, with repeats and an empty item.
+    lines = [",".join(["big"] + [f"P{rng.randrange(40)}" for _ in range(150)] + ["", "P1"]) for _ in range(2)]
+    lines += ["u9,P1,P2,P2", "u8,P3"]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_id bigint, line string")
+    got = ops.ordered_pair_counts(ops.parse_baskets(df), key="line_id", block=16)
+    assert {(r.item_a, r.item_b): r.freq for r in got.collect()} == brute_ordered(lines)
+    no_key = ops.ordered_pair_counts(ops.parse_baskets(df), block=16)
+    assert {(r.item_a, r.item_b): r.freq for r in no_key.collect()} == brute_ordered(lines)
+
+
+def test_large_owners_are_split_into_blocks(spark):
+    # One owner holds a third of the rows and far more items than a block.
+    lines = [f"hot,{','.join(f'Q{j}' for j in range(i, i + 30))}" for i in range(0, 90, 3)]
+    lines += [f"o{i},Q{i},Q{i + 1},Q{i * 7 % 50}" for i in range(60)]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_id bigint, line string")
+    got = ops.unordered_pair_counts(ops.basket_owner_items(ops.parse_baskets(df)), block=8)
+    assert {(r.item_a, r.item_b): r.freq for r in got.collect()} == brute_unordered(lines)
