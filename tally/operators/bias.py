@@ -4,14 +4,15 @@
 each round sets every product offset from the residuals of its ratings
 given the current user offsets, then every user offset given the new
 product offsets. Each half-round is one join and one grouped sum with a
-partial stage; offsets are checkpointed after every round so the lineage
-stays short and a lost executor repeats at most one round.
+partial stage; offsets are checkpointed after every half-round so the
+lineage stays short and a lost executor repeats at most one step.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,29 +32,45 @@ def fit_biases(ratings: DataFrame, lam: float = 10.0, rounds: int = 10) -> BiasM
     One round: ``b_p = sum(r - mu - b_u) / (lam + n_p)`` over the product's
     ratings, then ``b_u = sum(r - mu - b_p) / (lam + n_u)`` with the new
     ``b_p``; ``n`` counts ratings. All offsets start at 0.
+
+    The residuals are checkpointed once and kept as two cached copies, one
+    hash-placed by user and one by product. Grouping a copy by its own key
+    needs no shuffle, and joining it to an offset table moves only the
+    offsets; the only rating-sized data that crosses the network in a round
+    are the partial sums of each task.
     """
-    require_checkpoint_dir(ratings.sparkSession)
-    mu = ratings.agg(F.avg("score").alias("mu"))
-    base = ratings.select(
+    spark = ratings.sparkSession
+    require_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    mu = ratings.agg(F.avg("score").alias("mu")).checkpoint()
+    resid = ratings.select(
         "user_id", "product_id", (F.col("score") - mu.select("mu").scalar()).alias("resid")
     ).checkpoint()
-    users = base.select("user_id").distinct().withColumn("b_u", F.lit(0.0))
+    # Cached copies keep their hash placement (a checkpoint forgets it under
+    # adaptive execution); a lost block is rebuilt from the checkpointed
+    # residuals with one shuffle.
+    by_user = resid.repartition(parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
+    by_product = resid.repartition(parts, "product_id").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def update(placed: DataFrame, offsets: DataFrame | None, on: str, other: str, key: str, name: str) -> DataFrame:
+        rows = placed if offsets is None else placed.join(offsets, on, "left")
+        known = F.lit(0.0) if offsets is None else F.coalesce(F.col(other), F.lit(0.0))
+        total = F.sum(F.col("resid") - known)
+        return rows.groupBy(key).agg((total / (F.lit(lam) + F.count(F.lit(1)))).alias(name)).checkpoint()
+
+    users = None
     products = None
     for _ in range(rounds):
-        products = (
-            base.join(users, "user_id", "left")
-            .groupBy("product_id")
-            .agg((F.sum(F.col("resid") - F.coalesce("b_u", F.lit(0.0))) / (F.lit(lam) + F.count(F.lit(1)))).alias("b_p"))
-            .checkpoint()
-        )
-        users = (
-            base.join(products, "product_id", "left")
-            .groupBy("user_id")
-            .agg((F.sum(F.col("resid") - F.coalesce("b_p", F.lit(0.0))) / (F.lit(lam) + F.count(F.lit(1)))).alias("b_u"))
-            .checkpoint()
-        )
+        if users is None:
+            products = update(by_product, None, "user_id", "b_u", "product_id", "b_p")
+        else:
+            products = update(by_user, users, "user_id", "b_u", "product_id", "b_p")
+        users = update(by_product, products, "product_id", "b_p", "user_id", "b_u")
     if products is None:
-        products = base.select("product_id").distinct().withColumn("b_p", F.lit(0.0))
+        products = by_product.select("product_id").distinct().withColumn("b_p", F.lit(0.0)).checkpoint()
+        users = by_user.select("user_id").distinct().withColumn("b_u", F.lit(0.0)).checkpoint()
+    by_user.unpersist()
+    by_product.unpersist()
     return BiasModel(mu=mu, users=users, products=products)
 
 

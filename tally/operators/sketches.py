@@ -3,11 +3,11 @@
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``): each task
   keeps a fixed-size sketch and only sketches are merged.
 * Heavy hitters use per-task frequent-item summaries in the spirit of
-  Misra and Gries: every task counts its own terms and passes on only those
-  above ``n_task / k``, at most ``k`` of them, so the shuffle carries at most
-  ``k`` rows per task whatever the vocabulary. Summing the summaries
-  underestimates a term by at most ``N / k`` over the whole input of ``N``
-  occurrences, and never overestimates it.
+  Misra and Gries: every task counts its own terms (Arrow ``value_counts``)
+  and passes on only those above ``n_task / k``, at most ``k`` of them, so
+  the shuffle carries at most ``k`` rows per task whatever the vocabulary.
+  Summing the summaries underestimates a term by at most ``N / k`` over the
+  whole input of ``N`` occurrences, and never overestimates it.
 * Quantiles use ``percentile_approx`` (Greenwald–Khanna summaries merged
   across tasks).
 """
@@ -28,19 +28,23 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
 
 def _task_summary(k: int):
     def summarize(batches: Iterator) -> Iterator:
-        import pandas as pd
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
-        acc = None
+        parts = []
         total = 0
-        for pdf in batches:
-            total += len(pdf)
-            counts = pdf["term"].value_counts()
-            acc = counts if acc is None else acc.add(counts, fill_value=0)
-        rows = {"term": [None], "cnt": [total]}
-        if acc is not None and total:
-            kept = acc[acc > total / k]
-            rows = {"term": [None, *kept.index.tolist()], "cnt": [total, *kept.astype("int64").tolist()]}
-        yield pd.DataFrame(rows)
+        for batch in batches:
+            col = batch.column(0)
+            total += len(col) - col.null_count
+            counts = pc.value_counts(col.drop_null())
+            parts.append(pa.table({"term": counts.field("values"), "cnt": counts.field("counts")}))
+        if parts and total:
+            merged = pa.concat_tables(parts).group_by("term").aggregate([("cnt", "sum")])
+            kept = merged.filter(pc.greater(merged["cnt_sum"], total / k))
+            yield pa.RecordBatch.from_arrays(
+                [kept["term"].combine_chunks(), kept["cnt_sum"].combine_chunks().cast(pa.int64())],
+                names=["term", "cnt"],
+            )
 
     return summarize
 
@@ -50,14 +54,14 @@ def heavy_hitters(terms: DataFrame, support: float = 0.001, error: float = 0.000
 
     With ``k = ceil(1 / error)`` every term with true count ``f >= support * N``
     is returned, no term with ``f < (support - error) * N`` is, and each
-    estimate lies in ``[f - error * N, f]``.
+    estimate lies in ``[f - error * N, f]``. Each task's summary is built on
+    Arrow batches; ``N`` is a plain count in the JVM.
     """
     k = math.ceil(1.0 / error)
-    summaries = terms.select(F.col(col).alias("term")).mapInPandas(_task_summary(k), "term string, cnt bigint")
-    total = summaries.filter(F.col("term").isNull()).agg(F.sum("cnt").cast("double")).scalar()
-    merged = summaries.filter(F.col("term").isNotNull()).groupBy("term").agg(
-        F.sum("cnt").cast("double").alias("est_freq")
-    )
+    values = terms.select(F.col(col).alias("term"))
+    total = values.filter(F.col("term").isNotNull()).agg(F.count(F.lit(1)).cast("double")).scalar()
+    summaries = values.mapInArrow(_task_summary(k), "term string, cnt bigint")
+    merged = summaries.groupBy("term").agg(F.sum("cnt").cast("double").alias("est_freq"))
     return merged.filter(F.col("est_freq") >= F.lit(support - error) * total)
 
 
