@@ -135,9 +135,12 @@ def unordered_pair_counts(owner_item: DataFrame, block: int = PAIR_BLOCK) -> Dat
     items is cut into hash blocks of items and joined block pair by block
     pair, so the pairs of one very large owner are made by many tasks.
     """
-    sizes = owner_item.groupBy("owner").agg(F.count(F.lit(1)).alias("_n"))
-    n_blocks = F.ceil(F.col("_n") / block).cast("bigint")
-    tagged = owner_item.join(sizes, "owner").select(
+    # Only owners above one block need their size; the rest form one block.
+    # The large owners are few unless skew is everywhere, so adaptive
+    # execution can broadcast them after measuring the table.
+    large = owner_item.groupBy("owner").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > block)
+    n_blocks = F.coalesce(F.ceil(F.col("_n") / block), F.lit(1)).cast("bigint")
+    tagged = owner_item.join(large, "owner", "left").select(
         "owner",
         "item",
         n_blocks.alias("_nb"),
