@@ -2,10 +2,11 @@
 
 Labels propagate along edges: every node starts with its own id as label
 and repeatedly takes the smallest label among itself and its neighbours,
-until no label changes. The final label is the smallest node id of the
+then the label of that label (pointer jumping), until no label changes. The final label is the smallest node id of the
 component. Each round is a join plus an aggregate with a partial stage, and
-its result is checkpointed to the session's checkpoint directory, so the
-lineage stays one round deep and a lost executor only repeats that round.
+its result is written as Parquet under the session's checkpoint folder and
+read back, so the lineage stays one round deep and a lost executor only
+repeats that round.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.sources.checkpoints import require_checkpoint_dir
+from tally.sources.checkpoints import RoundFiles
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
@@ -21,14 +22,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
 
     ``component`` is the smallest node id of the node's component in the
     column's own ordering. Raises if ``max_rounds`` rounds do not converge
-    (the bound only guards against a malformed input; label propagation
-    needs about as many rounds as the graph's diameter).
+    (the bound only guards against a malformed input; with pointer jumping
+    the rounds grow with the logarithm of the graph's diameter).
     """
-    require_checkpoint_dir(edges.sparkSession)
+    edge_store = RoundFiles(edges.sparkSession, "component-edges")
+    store = RoundFiles(edges.sparkSession, "component-labels")
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).filter(F.col("src") != F.col("dst"))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    both = edge_store.save(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "edges")
+    labels = store.save(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")), "labels")
 
     for _ in range(max_rounds):
         offers = (
@@ -36,18 +37,27 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("offer"))
         )
-        nxt = labels.join(offers, "node", "left").select(
+        stepped = labels.join(offers, "node", "left").select(
             "node",
+            F.col("label").alias("old"),
             F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("changed"),
         )
-        nxt = nxt.checkpoint()
+        # Pointer jumping: a node also takes the label of its label, which is
+        # a node of the same component, so a long chain shortens faster.
+        targets = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+        nxt = stepped.join(targets, "label", "left").select(
+            "node",
+            F.least("label", F.coalesce("jump", "label")).alias("label"),
+            (F.least("label", F.coalesce("jump", "label")) < F.col("old")).alias("changed"),
+        )
+        nxt = store.save(nxt, "labels")
+        store.drop(keep_last=1)
+        labels = nxt.drop("changed")
         if nxt.filter("changed").isEmpty():
-            labels = nxt.drop("changed")
             break
-        labels = nxt.drop("changed")
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    edge_store.drop(keep_last=0)
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("n_members"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "n_members")

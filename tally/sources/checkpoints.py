@@ -20,3 +20,41 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+class RoundFiles:
+    """Writes each round of an iterative job as Parquet under the checkpoint folder.
+
+    Reading a round back gives a plain relation with no history, so neither
+    the lineage nor the optimizer's knowledge of earlier rounds grows with
+    the number of rounds. Only folders written by this object are removed:
+    a round's files once the next round no longer needs them, the rest on
+    ``close``.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        import uuid
+
+        root = require_checkpoint_dir(spark).rstrip("/")
+        self.spark = spark
+        self.base = f"{root}/{name}-{uuid.uuid4().hex}"
+        self.written: list[str] = []
+        self.count = 0
+
+    def save(self, df, label: str):
+        path = f"{self.base}/{label}-{self.count}"
+        self.count += 1
+        df.write.mode("errorifexists").parquet(path)
+        self.written.append(path)
+        return self.spark.read.parquet(path)
+
+    def drop(self, keep_last: int = 1) -> None:
+        """Removes all but the newest ``keep_last`` rounds written here."""
+        stale, self.written = self.written[:-keep_last] if keep_last else self.written, (
+            self.written[-keep_last:] if keep_last else []
+        )
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in stale:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)

@@ -163,3 +163,13 @@ def test_score_prediction_beats_the_mean(spark, sf001):
     rmse = math.sqrt(sum((r.predicted - r.score) ** 2 for r in rows) / len(rows))
     base = math.sqrt(sum((train_mean - r.score) ** 2 for r in rows) / len(rows))
     assert rmse <= base
+
+
+def test_components_of_a_long_chain(spark):
+    from tally.operators.graph import connected_components
+
+    # A path of 60 nodes in scrambled id order, the smallest id inside it.
+    names = [f"n{(i * 37) % 60:03d}" for i in range(60)]
+    edges = list(zip(names, names[1:]))
+    got = connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()
+    assert {(r.component, r.n_members) for r in got} == {("n000", 60)}
