@@ -22,6 +22,7 @@ def spark():
         .appName("tally-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.ansi.enabled", "true")
         # A zone with daylight saving: wall-clock results must not depend on it.

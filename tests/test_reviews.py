@@ -173,3 +173,22 @@ def test_components_of_a_long_chain(spark):
     edges = list(zip(names, names[1:]))
     got = connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()
     assert {(r.component, r.n_members) for r in got} == {("n000", 60)}
+
+
+def test_one_reviewer_with_a_third_of_the_rows(spark):
+    # Made-up ids: one heavy reviewer writes a third of all reviews, with
+    # re-posts, next to many light reviewers.
+    rows = [("heavy", f"P{i % 40}", (i % 5) + 1) for i in range(300)]
+    rows += [(f"u{i}", f"P{i % 40}", ((i * 3) % 5) + 1) for i in range(600)]
+    valid = ratings.valid_reviews(reviews_df(spark, rows))
+    got = {r.product_id: r.mean_rating for r in ratings.product_mean_rating(ratings.centered_ratings(valid)).collect()}
+    users, latest = {}, {}
+    for rid, (u, p, s) in enumerate(rows, start=1):
+        users.setdefault(u, []).append(s)
+        latest[(u, p)] = s  # ids increase, so the last row wins
+    sums = {}
+    for (u, p), s in latest.items():
+        sums.setdefault(p, []).append(s - sum(users[u]) / len(users[u]))
+    want = {p: sum(v) / len(v) for p, v in sums.items()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[p] - want[p]) < 1e-9 for p in want)
