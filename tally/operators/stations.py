@@ -122,18 +122,19 @@ def kml_lines(placed: DataFrame) -> DataFrame:
     """``(line_no, line)`` of one KML document: opening line, one placemark per station
     in ascending ``station_id`` (as a string), closing line.
 
-    Placemarks are numbered with a distributed ranking, so no step gathers
-    the stations into one task before the final single-file write.
+    The opening and closing lines are ranked together with the placemarks
+    under one order key (section, then station id), so every line number,
+    the closing one included, comes from a single distributed ranking and
+    no step gathers the stations into one task before the final write.
     """
+    spark = placed.sparkSession
     marks = placed.select(
-        F.col("station_id").cast("string").alias("station_id"),
+        F.lit(1).alias("_section"),
+        F.col("station_id").cast("string").alias("_key"),
         placemark("station_id", "weekday", "hour", "criticality", "longitude", "latitude").alias("line"),
     )
-    numbered = ranked(marks, [F.asc("station_id")]).select(
-        (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    )
-    spark = placed.sparkSession
-    n = marks.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
-    head = spark.range(1).select(F.lit(1).alias("line_no"), F.lit(KML_OPEN).alias("line"))
-    tail = spark.range(1).select((n + 2).cast("int").alias("line_no"), F.lit(KML_CLOSE).alias("line"))
-    return head.unionByName(numbered).unionByName(tail)
+    head = spark.range(1).select(F.lit(0).alias("_section"), F.lit("").alias("_key"), F.lit(KML_OPEN).alias("line"))
+    tail = spark.range(1).select(F.lit(2).alias("_section"), F.lit("").alias("_key"), F.lit(KML_CLOSE).alias("line"))
+    doc = head.unionByName(marks).unionByName(tail)
+    numbered = ranked(doc, [F.asc("_section"), F.asc("_key")])
+    return numbered.select(F.col("pos").cast("int").alias("line_no"), "line")
