@@ -116,7 +116,7 @@ def basket_owner_items(baskets: DataFrame) -> DataFrame:
     return exploded.distinct()
 
 
-def item_sets(pairs: DataFrame, owners: DataFrame | None = None) -> DataFrame:
+def item_sets(pairs: DataFrame) -> DataFrame:
     """``(owner, items, n_items)``: each owner's distinct items, sorted ascending.
 
     ``pairs`` holds ``(owner, item)`` rows with a null item for owners without

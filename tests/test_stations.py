@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import assert_matches_sql, rows_of_sql
 from tally.functions.kml import KML_CLOSE, KML_OPEN
