@@ -74,3 +74,23 @@ def read_review_fields_positional(spark: SparkSession, path: str) -> DataFrame:
         F.get(f, 2).alias("user_id"),
         F.get(f, 6).alias("score"),
     )
+
+
+def read_reviews(spark: SparkSession, path: str, quoted: bool = True, require_score: bool = True) -> DataFrame:
+    """``(review_id, product_id, user_id, score)`` from the review CSV.
+
+    ``quoted`` parses real CSV; ``quoted=False`` splits every line at every
+    comma and takes fields 0, 1, 2 and 6, as simple mappers do (a comma in a
+    quoted field then shifts the score). With ``require_score`` only rows
+    whose score is a plain decimal number are kept, the score as a double;
+    without it every row stays and the score stays text.
+    """
+    from tally.operators.ratings import valid_reviews
+
+    if quoted:
+        rows = read_reviews_csv(spark, path).select("review_id", "product_id", "user_id", "score")
+    else:
+        rows = read_review_fields_positional(spark, path).select(
+            F.col("review_id").try_cast("bigint").alias("review_id"), "product_id", "user_id", "score"
+        )
+    return valid_reviews(rows) if require_score else rows

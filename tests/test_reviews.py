@@ -192,3 +192,18 @@ def test_one_reviewer_with_a_third_of_the_rows(spark):
     want = {p: sum(v) / len(v) for p, v in sums.items()}
     assert got.keys() == want.keys()
     assert all(abs(got[p] - want[p]) < 1e-9 for p in want)
+
+
+def test_positional_reading_shifts_on_quoted_commas(spark, tmp_path):
+    from tally.sources.reviews import read_reviews
+
+    # A made-up review whose profile name holds a comma inside quotes.
+    path = tmp_path / "reviews.csv"
+    path.write_text(
+        "Id,ProductId,UserId,ProfileName,HelpfulnessNumerator,HelpfulnessDenominator,Score,Time,Summary,Text\n"
+        '1,P,U,"Doe, J",2,3,5,0,s,t\n'
+    )
+    quoted = read_reviews(spark, str(path)).first()
+    plain = read_reviews(spark, str(path), quoted=False).first()
+    assert (quoted.review_id, quoted.score) == (1, 5.0)
+    assert plain.score == 3.0
