@@ -27,7 +27,7 @@ def top_pairs_job(
     write_key_values(counts, counts_path, ["item_a", "item_b"], "freq")
     stored = read_pair_frequencies(spark, counts_path)
     best = top_pairs(stored, k)
-    write_ordered(best, top_path, key_value_line(["item_a", "item_b"], "freq"), "pos")
+    write_ordered(best, top_path, key_value_line(["item_a", "item_b"], "freq"), "pos", single_file=True)
     top = read_pair_frequencies(spark, top_path)
     ranked_top = top_pairs(top, k)
     return JobResult(outputs={"counts": stored, "top": ranked_top.select("item_a", "item_b", "freq", "pos")})

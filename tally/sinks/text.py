@@ -39,16 +39,19 @@ def write_item_lists(df: DataFrame, path: str, owner: str = "user_id", items: st
     _write(F.concat(F.col(owner), F.lit("\t"), F.array_join(items, ",")), df, path)
 
 
-def write_ordered(df: DataFrame, path: str, line: Column, order: str) -> None:
-    """Writes lines as one file in ascending ``order``.
+def write_ordered(df: DataFrame, path: str, line: Column, order: str, single_file: bool = False) -> None:
+    """Writes lines in ascending ``order``.
 
-    For outputs whose order matters (a top-k list, a ranked pair list, a
-    document); the data is gathered into one partition only for the write.
+    By default the output is globally sorted by a range-partitioned sort, so
+    part files read in name order give the lines in order and every task
+    writes only its own range. ``single_file`` gathers the lines into one
+    file, for outputs that must be one document and are bounded in size.
     """
-    out = df.select(line.alias("value"), F.col(order).alias("_o")).repartition(1).sortWithinPartitions("_o")
+    out = df.select(line.alias("value"), F.col(order).alias("_o"))
+    out = out.repartition(1).sortWithinPartitions("_o") if single_file else out.orderBy("_o")
     out.select("value").write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def write_document(lines: DataFrame, path: str, line_no: str = "line_no", line: str = "line") -> None:
     """Writes ``(line_no, line)`` rows as one text file in line order."""
-    write_ordered(lines, path, F.col(line), line_no)
+    write_ordered(lines, path, F.col(line), line_no, single_file=True)
