@@ -1,12 +1,20 @@
 """Connected components of an undirected graph given as an edge table.
 
-Labels propagate along edges: every node starts with its own id as label
-and repeatedly takes the smallest label among itself and its neighbours,
-then the label of that label (pointer jumping), until no label changes. The final label is the smallest node id of the
-component. Each round is a join plus an aggregate with a partial stage, and
-its result is written as Parquet under the session's checkpoint folder and
-read back, so the lineage stays one round deep and a lost executor only
-repeats that round.
+The edges are rewritten by the alternating large-star and small-star steps
+of Kiveris et al. ("Connected Components in MapReduce and Beyond", 2014)
+until they no longer change; each component then is a star around its
+smallest node, reached in O(log^2 n) rounds even on long chains.
+
+* Large star: every node links each strictly larger neighbour to the
+  smallest node among itself and its neighbours.
+* Small star: every node links itself and each smaller neighbour to the
+  smallest of them.
+
+Both steps are a grouped minimum (with a partial stage) and a join, so a
+node with a huge number of neighbours is pre-aggregated map-side and split
+by adaptive execution in the join. Every round's edges are written as
+Parquet under the session's checkpoint folder and read back, so the lineage
+stays one round deep and a lost executor only repeats that round.
 """
 
 from __future__ import annotations
@@ -17,47 +25,48 @@ from pyspark.sql import functions as F
 from tally.sources.checkpoints import RoundFiles
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Each undirected edge as the two directed rows ``(a, b)`` and ``(b, a)``, once."""
+    flipped = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    return pairs.unionByName(flipped).filter(F.col("a") != F.col("b")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    low = edges.groupBy("a").agg(F.min("b").alias("_m"))
+    linked = edges.filter(F.col("b") > F.col("a")).join(low, "a")
+    return _both_ways(linked.select(F.col("b").alias("a"), F.least("a", "_m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    # Each undirected edge is handled once, at its larger end.
+    smaller = edges.filter(F.col("b") < F.col("a"))
+    low = smaller.groupBy("a").agg(F.min("b").alias("_m"))
+    to_min = smaller.join(low, "a").select(F.col("b").alias("a"), F.col("_m").alias("b"))
+    self_to_min = low.select("a", F.col("_m").alias("b"))
+    return _both_ways(to_min.unionByName(self_to_min))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
     """``(node, component, n_members)`` for every node on at least one edge.
 
     ``component`` is the smallest node id of the node's component in the
     column's own ordering. Raises if ``max_rounds`` rounds do not converge
-    (the bound only guards against a malformed input; with pointer jumping
-    the rounds grow with the logarithm of the graph's diameter).
+    (a guard only; the rounds grow with the square of the logarithm of the
+    node count).
     """
-    edge_store = RoundFiles(edges.sparkSession, "component-edges")
-    store = RoundFiles(edges.sparkSession, "component-labels")
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).filter(F.col("src") != F.col("dst"))
-    both = edge_store.save(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "edges")
-    labels = store.save(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")), "labels")
-
+    store = RoundFiles(edges.sparkSession, "component-edges")
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
+    current = store.save(_both_ways(pairs), "edges")
     for _ in range(max_rounds):
-        offers = (
-            both.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        stepped = labels.join(offers, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-        )
-        # Pointer jumping: a node also takes the label of its label, which is
-        # a node of the same component, so a long chain shortens faster.
-        targets = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        nxt = stepped.join(targets, "label", "left").select(
-            "node",
-            F.least("label", F.coalesce("jump", "label")).alias("label"),
-            (F.least("label", F.coalesce("jump", "label")) < F.col("old")).alias("changed"),
-        )
-        nxt = store.save(nxt, "labels")
+        nxt = store.save(_small_star(_large_star(current)), "edges")
+        changed = not nxt.exceptAll(current).isEmpty() or not current.exceptAll(nxt).isEmpty()
         store.drop(keep_last=1)
-        labels = nxt.drop("changed")
-        if nxt.filter("changed").isEmpty():
+        current = nxt
+        if not changed:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    edge_store.drop(keep_last=0)
 
+    labels = current.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("n_members"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "n_members")

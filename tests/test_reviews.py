@@ -168,11 +168,12 @@ def test_score_prediction_beats_the_mean(spark, sf001):
 def test_components_of_a_long_chain(spark):
     from tally.operators.graph import connected_components
 
-    # A path of 60 nodes in scrambled id order, the smallest id inside it.
-    names = [f"n{(i * 37) % 60:03d}" for i in range(60)]
-    edges = list(zip(names, names[1:]))
+    # A path of 200 nodes in scrambled id order, the smallest id inside it,
+    # next to a second short path.
+    names = [f"n{(i * 37) % 200:03d}" for i in range(200)]
+    edges = list(zip(names, names[1:])) + [("z2", "z1"), ("z3", "z2")]
     got = connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()
-    assert {(r.component, r.n_members) for r in got} == {("n000", 60)}
+    assert {r.node: (r.component, r.n_members) for r in got} == brute_components(edges)
 
 
 def test_one_reviewer_with_a_third_of_the_rows(spark):
