@@ -14,6 +14,8 @@ from tally.sources.checkpoints import require_checkpoint_dir
 
 #: Texts are hashed in slices of about this many bytes, so scratch arrays stay small.
 SLICE_BYTES = 1 << 21
+#: A slice has fewer texts than this, so their positions fit into 16 bits.
+SLICE_ROWS = 1 << 15
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -84,6 +86,7 @@ def byte_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
+        stop = min(stop, row + SLICE_ROWS)
         yield row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
 
