@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.sources.checkpoints import RoundFiles
+
 
 def split_counts(df: DataFrame, predicate: Column) -> DataFrame:
     """One row ``(selected, discarded)`` counting the rows a filter keeps and drops.
@@ -64,14 +66,17 @@ def ranked(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     index inside its sorted partition from ``monotonically_increasing_id``
     (partition number in the upper bits, index in the lower 33), and a
     partition's offset is the number of rows in the partitions before it.
-    The offsets table has one row per partition, so broadcasting it is
-    bounded by the partition count, not by the data.
+    The sorted rows are stored once under the checkpoint folder: a second
+    evaluation of the sort could cut the partitions elsewhere, and rows would
+    get wrong positions or none. The offsets table has one row per partition,
+    so broadcasting it is bounded by the partition count, not by the data.
     """
     low_bits = (1 << 33) - 1
     s = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
     s = s.withColumn("_part", F.shiftright("_rid", 33)).withColumn(
         "_local", F.col("_rid").bitwiseAND(F.lit(low_bits))
     )
+    s = RoundFiles(df.sparkSession, "ranked").save(s, "rows")
     sizes = s.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",

@@ -28,8 +28,8 @@ class RoundFiles:
     Reading a round back gives a plain relation with no history, so neither
     the lineage nor the optimizer's knowledge of earlier rounds grows with
     the number of rounds. Only folders written by this object are removed:
-    a round's files once the next round no longer needs them, the rest on
-    ``close``.
+    a round's files once the next round no longer needs them, the rest when
+    the session's JVM ends.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -46,7 +46,9 @@ class RoundFiles:
         self.count += 1
         df.write.mode("errorifexists").parquet(path)
         self.written.append(path)
-        return self.spark.read.parquet(path)
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, keep_last: int = 1) -> None:
         """Removes all but the newest ``keep_last`` rounds written here."""

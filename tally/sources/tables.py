@@ -17,26 +17,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan that has fewer splits than the cluster has task slots.
-
-    A small table stored as one Parquet row group is read by one task, and
-    every per-row step after it (tokenising, parsing) would run on one core.
-    Such a scan is redistributed round-robin over the default parallelism.
-    A large input already has at least that many splits and is returned
-    unchanged, so this never adds a shuffle at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
-def load(spark: SparkSession, base_dir: str, name: str, balance: bool = True) -> DataFrame:
+def load(spark: SparkSession, base_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """Reads table ``name``; column pruning and filters reach the Parquet scan.
 
-    With ``balance`` a scan with too few splits is spread over the cluster
-    (see ``spread``).
+    ``partitions`` spreads the rows evenly over that many tasks. That costs a
+    shuffle and pays only for a table stored as very few row groups.
     """
     df = spark.read.parquet(table_path(base_dir, name))
-    return spread(df) if balance else df
+    return df.repartition(partitions) if partitions else df

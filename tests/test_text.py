@@ -122,6 +122,16 @@ def test_top_k_ties_go_to_larger_term(spark):
     assert got == [("c", 1), ("b", 2), ("a", 3)]
 
 
+def test_ranked_keeps_every_row_over_many_partitions(spark):
+    wide = spark.range(0, 1_000_000, numPartitions=8).select("id", F.repeat(F.sha2(F.col("id").cast("string"), 256), 3).alias("w"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = rows.ranked(wide, [F.asc("w")]).agg(F.count("*"), F.count_distinct("pos"), F.min("pos"), F.max("pos")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(got) == (1_000_000, 1_000_000, 1, 1_000_000)
+
+
 def test_ranked_numbers_a_total_order(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("v"))
     got = rows.ranked(df, [F.desc("v")]).collect()
