@@ -46,6 +46,8 @@ class Encoder(dict):
         whole = self.vocabulary.whole_tokens()
         self.ids = {p: i for p, i in self.vocabulary.ids.items() if p in whole}
         self.longest = max(map(len, self.ids))
+        # Every ending of a piece; -1 if it is no piece itself.
+        self.endings = {p[i:]: -1 for p in self.ids for i in range(len(p))} | self.ids
         self.fits: dict[tuple[int, int], bool] = {}
         self.bytes = {self.vocabulary.library.id_to_piece(i): i for i in range(len(self.vocabulary.pieces))}
 
@@ -64,30 +66,47 @@ class Encoder(dict):
         """The byte pieces of a character that the vocabulary lacks."""
         return [self.bytes[f"<0x{b:02X}>"] for b in char.encode()]
 
-    def __missing__(self, part: str) -> list[int]:
-        # Every beginning of the part has one encoding, so its last piece is all there is to keep.
-        last: list[tuple[int, int]] = [(-1, -1)]
-        ids, longest, allowed = self.ids, self.longest, self.allowed
-        for end in range(1, len(part) + 1):
-            step = (-1, end - 1)  # a character without a piece
-            for begin in range(max(0, end - longest), end):
-                piece = ids.get(part[begin:end])
-                if piece is not None and (last[begin][0] < 0 or allowed(last[begin][0], piece)):
-                    step = (piece, begin)
-                    break
-            last.append(step)
+    def last_piece(self, part: str, end: int, known: dict[int, tuple[int, int]]) -> tuple[int, int]:
+        """The last piece of the encoding of ``part[:end]`` and its begin; -1 for a character without a piece.
+
+        Every beginning of a part has one encoding, which makes its last piece
+        all there is to know. ``known`` has what was found before.
+        """
+        begin, endings = end - 1, self.endings
+        found = []
+        while begin >= 0 and (piece := endings.get(part[begin:end])) is not None:
+            if piece >= 0:
+                found.append((piece, begin))
+            begin -= 1
+        step = (-1, end - 1)
+        # Only one of them fits; mostly it is the longest.
+        while found:
+            piece, begin = found.pop()
+            left = (known.get(begin) or self.last_piece(part, begin, known))[0]
+            fits = left < 0 or self.fits.get((left, piece))
+            if fits or (fits is None and self.allowed(left, piece)):
+                step = (piece, begin)
+                break
+        known[end] = step
+        return step
+
+    def __missing__(self, part: str) -> tuple[int, ...]:
+        known = {0: (-1, 0)}
+        # A long part is searched from its begin, so that no search waits for many others.
+        for end in range(1 if len(part) > LONGEST_KEPT else len(part), len(part) + 1):
+            self.last_piece(part, end, known)
         found: list[int] = []
         end = len(part)
         while end:
-            piece, begin = last[end]
+            piece, begin = known[end] if end in known else self.last_piece(part, end, known)
             found += [piece] if piece >= 0 else reversed(self.spell(part[begin]))
             end = begin
-        found.reverse()
+        encoded = tuple(reversed(found))
         if len(part) <= LONGEST_KEPT:
             if len(self) > MEMORY:
                 self.clear()
-            self[part] = found
-        return found
+            self[part] = encoded
+        return encoded
 
     def encode(self, text: str | None) -> list[int]:
         found: list[int] = []
@@ -336,7 +355,7 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
         for b in range(256):
             spelled[encoder.bytes[f"<0x{b:02X}>"]] = bytes([b])
         for lists in batches:
-            yield pd.Series([b"".join(map(spelled.__getitem__, ids))[1:].decode("utf-8", "replace") for ids in lists])
+            yield pd.Series([b"".join(map(spelled.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace") for ids in lists])
 
     return encoded.withColumn("text", decode("ids"))
 
