@@ -46,26 +46,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _both_ways(to_min.unionByName(self_to_min))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component, n_members)`` for every node on at least one edge.
 
     ``component`` is the smallest node id of the node's component in the
-    column's own ordering. Raises if ``max_rounds`` rounds do not converge
-    (a guard only; the rounds grow with the square of the logarithm of the
-    node count).
+    column's own ordering. The rounds end when the edges no longer change.
     """
     store = RoundFiles(edges.sparkSession, "component-edges")
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
     current = store.save(_both_ways(pairs), "edges")
-    for _ in range(max_rounds):
+    while True:
         nxt = store.save(_small_star(_large_star(current)), "edges")
         changed = not nxt.exceptAll(current).isEmpty() or not current.exceptAll(nxt).isEmpty()
         store.drop(keep_last=1)
         current = nxt
         if not changed:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
     labels = current.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("n_members"))

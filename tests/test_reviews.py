@@ -11,8 +11,8 @@ from oracle import assert_matches_sql, rows_of_sql
 from tally.operators import ratings
 from tally.plans import reviews as plans
 
-# Twelve reviews by five made-up users of five made-up products; ids run
-# down each product column in turn.
+# A known sample of twelve reviews by five users of five products, whose
+# bias-free means are in EXPECTED; ids run down each product column in turn.
 SAMPLE = [
     # (user, product, score)
     ("A2", "B1", 5), ("A4", "B1", 4), ("A5", "B1", 1),
