@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tally.sources.checkpoints import require_checkpoint_dir
 
 #: Texts are hashed in slices of about this many bytes, so scratch arrays stay small.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 #: A slice has fewer texts than this, so their positions fit into 16 bits.
 SLICE_ROWS = 1 << 15
 
