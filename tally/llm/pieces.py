@@ -1,9 +1,10 @@
 """Cutting a text into parts that a piece vocabulary encodes independently.
 
 Spaces become part of the following word, and no piece of the vocabulary
-joins a character to a later space, nor holds a line break. Merging therefore
-never crosses those places, and a text's pieces are those of its parts in
-turn.
+joins a character to a later space, nor holds a line break. Few characters of
+words, if any, share a piece with a punctuation mark after them. Merging
+therefore never crosses those places, and a text's pieces are those of its
+parts in turn.
 """
 
 from __future__ import annotations
@@ -15,17 +16,10 @@ import sentencepiece
 
 #: The character that stands for a space in a vocabulary.
 SPACE = "▁"
-#: A word with the spaces before it, spaces at the end of a line, or a line break.
-PART = re.compile(r" *[^ \n]+| +|\n")
 #: Parts above this length are never remembered.
 LONGEST_KEPT = 64
 
 
-def parts(text: str | None) -> list[str]:
-    """The independent parts of ``text``, which the encoder begins with a space."""
-    return PART.findall(" " + text.replace(SPACE, " ")) if text else []
-
-
 class Vocabulary:
     """A piece model whose parts can be encoded on their own."""
 
@@ -39,6 +33,15 @@ class Vocabulary:
         if joined is not None:
             raise ValueError(f"the vocabulary joins words: {joined!r}")
         self._break = len(self.library.encode("\n"))
+        # Characters of words that some piece joins to a following character of another kind.
+        joining = re.escape("".join(sorted({c for p in self.ids for c in re.findall(r"\w(?=\W)", p)})))
+        word = rf"[^\W{joining}]++" + (f"(?![{joining}])" if joining else "")
+        #: A word with the spaces before it, a run with other characters, spaces at the end of a line, or a line break.
+        self.part = re.compile(rf" *{word}| *[^ \n]+| +|\n")
+
+    def parts(self, text: str | None) -> list[str]:
+        """The independent parts of ``text``, which the encoder begins with a space."""
+        return self.part.findall(" " + text.replace(SPACE, " ")) if text else []
 
     def encode_part(self, part: str) -> list[int]:
         """The library's ids of one part, without the space it puts before a text."""

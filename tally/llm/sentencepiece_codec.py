@@ -15,20 +15,22 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.pieces import LONGEST_KEPT, PART, SPACE, parts, vocabulary
+from tally.llm.pieces import LONGEST_KEPT, SPACE, vocabulary
 from tally.llm.texts import read_table, stored
 
 #: Texts above this number of characters are cut into chunks of that length.
 CHUNK_CHARS = 32_768
-#: Words and pairs remembered by a worker before it starts anew.
+#: Parts that a worker remembers; once there are more, those not seen since the last time are forgotten.
 MEMORY = 500_000
 
 WORD_BEGIN = re.compile("(?<=[^ ]) ")
@@ -49,14 +51,16 @@ class Encoder(dict):
         # Every ending of a piece; -1 if it is no piece itself.
         self.endings = {p[i:]: -1 for p in self.ids for i in range(len(p))} | self.ids
         self.fits: dict[tuple[int, int], bool] = {}
-        self.bytes = {self.vocabulary.library.id_to_piece(i): i for i in range(len(self.vocabulary.pieces))}
+        self.older: dict[str, tuple[int, ...]] = {}
+        self.bytes = [self.vocabulary.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.spelling = frozenset(self.bytes)
 
     def allowed(self, left: int, right: int) -> bool:
         """Whether ``right`` may follow ``left``."""
         known = self.fits.get((left, right))
         if known is None:
             pieces = self.vocabulary.pieces
-            known = self.vocabulary.encode_part(pieces[left] + pieces[right]) == [left, right]
+            known = left in self.spelling or self.vocabulary.encode_part(pieces[left] + pieces[right]) == [left, right]
             if len(self.fits) > MEMORY:
                 self.fits.clear()
             self.fits[left, right] = known
@@ -64,55 +68,56 @@ class Encoder(dict):
 
     def spell(self, char: str) -> list[int]:
         """The byte pieces of a character that the vocabulary lacks."""
-        return [self.bytes[f"<0x{b:02X}>"] for b in char.encode()]
+        return [self.bytes[b] for b in char.encode()]
 
-    def last_piece(self, part: str, end: int, known: dict[int, tuple[int, int]]) -> tuple[int, int]:
-        """The last piece of the encoding of ``part[:end]`` and its begin; -1 for a character without a piece.
+    def last_piece(self, part: str, end: int, last: Callable[[int], int]) -> tuple[int, tuple[int, ...]]:
+        """Where the last piece of the encoding of ``part[:end]`` begins, and its id.
 
-        Every beginning of a part has one encoding, which makes its last piece
-        all there is to know. ``known`` has what was found before.
+        A character without a piece has the ids of its bytes. Every beginning
+        of a part has one encoding, and only its last id matters for what may
+        follow; ``last`` gives it by the beginning's length.
         """
         begin, endings = end - 1, self.endings
         found = []
         while begin >= 0 and (piece := endings.get(part[begin:end])) is not None:
             if piece >= 0:
-                found.append((piece, begin))
+                found.append((begin, piece))
             begin -= 1
-        step = (-1, end - 1)
         # Only one of them fits; mostly it is the longest.
         while found:
-            piece, begin = found.pop()
-            left = (known.get(begin) or self.last_piece(part, begin, known))[0]
-            fits = left < 0 or self.fits.get((left, piece))
-            if fits or (fits is None and self.allowed(left, piece)):
-                step = (piece, begin)
-                break
-        known[end] = step
-        return step
-
-    def __missing__(self, part: str) -> tuple[int, ...]:
-        known = {0: (-1, 0)}
-        # A long part is searched from its begin, so that no search waits for many others.
-        for end in range(1 if len(part) > LONGEST_KEPT else len(part), len(part) + 1):
-            self.last_piece(part, end, known)
-        found: list[int] = []
+            begin, piece = found.pop()
+            if not begin or self.allowed(last(begin), piece):
+                return begin, (piece,)
+        return end - 1, tuple(self.spell(part[end - 1]))
+
+    def encode_long(self, part: str) -> list[int]:
+        """The ids of a part of any length, searched from its begin."""
+        steps = [(0, ())]
+        for end in range(1, len(part) + 1):
+            steps.append(self.last_piece(part, end, lambda begin: steps[begin][1][-1]))
+        path = []
         end = len(part)
         while end:
-            piece, begin = known[end] if end in known else self.last_piece(part, end, known)
-            found += [piece] if piece >= 0 else reversed(self.spell(part[begin]))
-            end = begin
-        encoded = tuple(reversed(found))
-        if len(part) <= LONGEST_KEPT:
-            if len(self) > MEMORY:
-                self.clear()
-            self[part] = encoded
+            end, ids = steps[end]
+            path.append(ids)
+        return list(chain.from_iterable(reversed(path)))
+
+    def __missing__(self, part: str) -> tuple[int, ...] | list[int]:
+        if len(part) > LONGEST_KEPT:
+            return self.encode_long(part)
+        encoded = self.older.get(part)
+        if encoded is None:
+            # Beginnings are remembered like parts, since many words share them.
+            begin, ids = self.last_piece(part, len(part), lambda begin: self[part[:begin]][-1])
+            encoded = self[part[:begin]] + ids if begin else ids
+        if len(self) >= MEMORY:
+            self.older = dict(self)
+            self.clear()
+        self[part] = encoded
         return encoded
 
     def encode(self, text: str | None) -> list[int]:
-        found: list[int] = []
-        for part in parts(text):
-            found += self[part]
-        return found
+        return list(chain.from_iterable(map(self.__getitem__, self.vocabulary.parts(text))))
 
 
 class Chunk:
@@ -209,7 +214,7 @@ class Chunk:
         split = self.halves()
         if split:
             head, words, tail = split
-            between = [i for part in PART.findall(words) for i in self.encoder[part]]
+            between = list(chain.from_iterable(map(self.encoder.__getitem__, self.encoder.vocabulary.part.findall(words))))
             return head.path(enter, None) + between + tail.path(None, leave)
         reached = self.search([(enter[0] + self.first, enter[1] + self.first, enter[2])] if enter else [])
         if leave is None:
@@ -268,7 +273,7 @@ def _as_state(values) -> State:
 
 def _id_lists(found: list[list[int]]) -> pa.ListArray:
     ends = np.concatenate(([0], np.cumsum([len(ids) for ids in found]))).astype(np.int32)
-    flat = np.fromiter((i for ids in found for i in ids), np.int32, int(ends[-1]))
+    flat = np.fromiter(chain.from_iterable(found), np.int32, int(ends[-1]))
     return pa.ListArray.from_arrays(ends, flat)
 
 
@@ -339,6 +344,21 @@ def encode_texts(
     return rows.filter(~giant).mapInArrow(encode, f"doc_id {id_type}, ids array<int>").unionByName(long_ids)
 
 
+def _spell_out(lists: pa.ListArray, spelled: pa.Array) -> pa.Array:
+    """The text of each list of ids; ``spelled`` has the bytes of every piece."""
+    ends = lists.offsets.to_numpy()
+    pieces = spelled.take(lists.values.slice(ends[0], ends[-1] - ends[0]))
+    # The pieces' bytes lie one after the other, so a text is a stretch of them.
+    offsets = np.frombuffer(pieces.buffers()[1], np.int64)[: len(pieces) + 1][ends - ends[0]]
+    texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(offsets), pieces.buffers()[2]])
+    texts = pc.binary_replace_slice(texts, 0, 1, b"")
+    try:
+        texts = texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+    return pc.if_else(lists.is_valid(), texts, None) if lists.null_count else texts
+
+
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     """``encoded`` with the column ``text`` that its ``ids`` stand for.
 
@@ -348,14 +368,16 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     with open(model_path, "rb") as f:
         model = f.read()
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model)
         spelled = [p.encode() for p in encoder.vocabulary.pieces]
-        for b in range(256):
-            spelled[encoder.bytes[f"<0x{b:02X}>"]] = bytes([b])
-        for lists in batches:
-            yield pd.Series([b"".join(map(spelled.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace") for ids in lists])
+        for b, piece in enumerate(encoder.bytes):
+            spelled[piece] = bytes([b])
+        spelled = pa.array(spelled, pa.large_binary())
+        for batch in batches:
+            texts = [_spell_out(batch.slice(at, 500), spelled) for at in range(0, len(batch), 500)]
+            yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     return encoded.withColumn("text", decode("ids"))
 

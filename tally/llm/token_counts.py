@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.pieces import LONGEST_KEPT, parts, vocabulary
+from tally.llm.pieces import LONGEST_KEPT, vocabulary
 from tally.llm.texts import read_table
 
 #: Words remembered by a worker before it starts anew.
@@ -58,7 +58,7 @@ def token_count(text: Column, model_path: str) -> Column:
         if known is None:
             known = _counts[model] = PartCounts(model)
         for texts in batches:
-            yield pd.Series([sum(map(known.__getitem__, parts(t))) for t in texts], dtype="int64")
+            yield pd.Series([sum(map(known.__getitem__, known.vocabulary.parts(t))) for t in texts], dtype="int64")
 
     return count(text)
 
