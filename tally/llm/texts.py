@@ -26,15 +26,25 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+#: While a table is stored, Python workers get texts in batches of about this many bytes.
+BATCH_BYTES = 4 << 20
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet under the checkpoint folder and read back.
 
     This cuts the lineage: an executor lost later costs only the tasks it was
-    running. The files are removed when the session's JVM ends.
+    running. Small batches keep the memory of an executor apart from its heap
+    low. The files are removed when the session's JVM ends.
     """
     spark = df.sparkSession
     path = f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    batch_bytes = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", batch_bytes)
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
     return spark.read.schema(df.schema).parquet(path)
