@@ -79,7 +79,7 @@ class Index:
         lengths = np.diff(ends)
         self.size = len(lengths)
         keys = np.repeat(np.arange(self.size), lengths) * len(rarity) + ids
-        keys, often = np.unique(keys, return_counts=True)
+        keys, often = np.unique(keys[rarity[ids] > 0], return_counts=True)
         docs, terms = np.divmod(keys, len(rarity))
         weights = rarity[terms] * often * (K1 + 1) / (often + K1 * (1 - B + B * lengths[docs] / mean))
         by_term = np.argsort(terms, kind="stable")
@@ -216,7 +216,8 @@ def pack_documents(
     frequency = np.zeros(byte_vocabulary(ranks).n_vocab)
     for term, n in held.collect():
         frequency[term] = n
-    rarity = np.log1p((count - frequency + 0.5) / (frequency + 0.5))
+    # Terms that every other leftover holds say nothing about likeness and have no postings.
+    rarity = np.maximum(np.log((count - frequency + 0.5) / (frequency + 0.5)), 0.0)
     # Similar leftovers are neighbours in this order; the ids split groups of equal sketches.
     near = rests.repartitionByRange("sketch", "doc_id").sortWithinPartitions("sketch", "doc_id", "doc_tokens")
     arrow = pa.schema([("doc_id", _arrow_type(rows))] + [(name, pa.int64()) for name in whole.columns[1:]])
