@@ -53,18 +53,20 @@ def byte_vocabulary(ranks: bytes) -> tiktoken.Encoding:
 def _tokenize(batches: Iterator[pa.RecordBatch], ranks: bytes, window: int) -> Iterator[pa.RecordBatch]:
     """Per text: its number of ids, a checksum for each whole window, the ids left over and a sketch of these."""
     vocabulary = byte_vocabulary(ranks)
+    term_hashes = (mix(np.arange(vocabulary.n_vocab, dtype=np.uint64)) >> np.uint64(49)).astype(">u2")
     for batch in batches:
         totals, sums, rests, sketches = [], [], [], []
-        for text in batch.column("text"):
-            ids = vocabulary.encode_to_numpy(text.as_py() or "", allowed_special="all")
-            ids = np.append(ids, END).astype("<u4")
+        for text in batch.column("text").to_pylist():
+            encoded = vocabulary.encode_to_numpy(text or "", allowed_special="all")
+            ids = np.full(len(encoded) + 1, END, "<u4")
+            ids[:-1] = encoded
             whole = len(ids) // window * window
             totals.append(len(ids))
             sums.append([zlib.crc32(ids[i : i + window]) for i in range(0, whole, window)])
-            rests.append(ids[whole:].astype(np.int32))
+            rests.append(ids[whole:].view(np.int32))
             # The four smallest term hashes in order: texts that share terms are likely to begin alike.
-            least = np.sort(mix(np.unique(rests[-1]).astype(np.uint64)) >> np.uint64(49))[:4]
-            sketches.append(int.from_bytes(least.astype(">u2").tobytes().ljust(8, b"\0"), "big"))
+            least = np.unique(term_hashes[rests[-1]])[:4]
+            sketches.append(int.from_bytes(least.tobytes().ljust(8, b"\0"), "big"))
         ends = np.cumsum([0] + [len(r) for r in rests], dtype=np.int32)
         rest = pa.ListArray.from_arrays(ends, np.concatenate(rests or [np.zeros(0, np.int32)]))
         columns = [batch.column("doc_id"), pa.array(totals, pa.int64()), pa.array(sums, pa.list_(pa.int64())), rest]
@@ -73,25 +75,38 @@ def _tokenize(batches: Iterator[pa.RecordBatch], ranks: bytes, window: int) -> I
 
 
 class Index:
-    """An inverted index over one shard, with the BM25 weight of every posting."""
+    """An inverted index over one shard, with the BM25 weight of every posting.
+
+    A term in many documents has a row of weights for all of them instead of
+    a posting list, since whole rows add up faster.
+    """
 
     def __init__(self, ids: np.ndarray, ends: np.ndarray, rarity: np.ndarray, mean: float):
         lengths = np.diff(ends)
         self.size = len(lengths)
-        keys = np.repeat(np.arange(self.size), lengths) * len(rarity) + ids
+        keys = np.repeat(np.arange(self.size), lengths) + ids.astype(np.int64) * self.size
         keys, often = np.unique(keys[rarity[ids] > 0], return_counts=True)
-        docs, terms = np.divmod(keys, len(rarity))
+        terms, docs = np.divmod(keys, self.size)
         weights = rarity[terms] * often * (K1 + 1) / (often + K1 * (1 - B + B * lengths[docs] / mean))
-        by_term = np.argsort(terms, kind="stable")
-        self._docs, self._weights = docs[by_term], weights[by_term]
-        self._first = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=len(rarity)))))
+        held = np.bincount(terms, minlength=len(rarity))
+        common = np.flatnonzero(held > self.size / 32)
+        self._row = np.full(len(rarity), -1)
+        self._row[common] = np.arange(len(common))
+        self._rows = np.zeros((len(common), self.size), np.float32)
+        dense = self._row[terms] >= 0
+        self._rows[self._row[terms[dense]], docs[dense]] = weights[dense]
+        held[common] = 0
+        self._docs, self._weights = docs[~dense], weights[~dense]
+        self._first = np.concatenate(([0], np.cumsum(held)))
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """The score of every document for the distinct ``terms``."""
         first = self._first[terms]
         sizes = self._first[terms + 1] - first
         postings = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return np.bincount(self._docs[postings], self._weights[postings], minlength=self.size)
+        rows = self._row[terms]
+        listed = np.bincount(self._docs[postings], self._weights[postings], minlength=self.size)
+        return listed + self._rows[rows[rows >= 0]].sum(axis=0)
 
 
 class Windows:
