@@ -14,6 +14,13 @@ Jobs and their arguments:
   item_lists INPUT OUTPUT
   register_ingest INPUT TYPED_OUTPUT QUARANTINE_OUTPUT
   critical_stations READINGS STATIONS OUTPUT [THRESHOLD]
+  critical_stations_sql READINGS STATIONS OUTPUT [THRESHOLD]
+  alternative_stations READINGS STATIONS OUTPUT [THRESHOLD]
+  full_periods INPUT OUTPUT
+  frequent_itemsets INPUT OUTPUT [MIN_SHARE]
+  recommendations INPUT OUTPUT [K]
+  collocations INPUT OUTPUT
+  document_keywords INPUT OUTPUT [K]
 """
 
 from __future__ import annotations
@@ -38,6 +45,13 @@ JOBS = {
     "item_lists": (reviews.item_lists_job, ()),
     "register_ingest": (stations.register_ingest_job, ()),
     "critical_stations": (stations.critical_stations_job, (float,)),
+    "critical_stations_sql": (stations.critical_stations_sql_job, (float,)),
+    "alternative_stations": (stations.alternative_stations_job, (float,)),
+    "full_periods": (stations.full_periods_job, ()),
+    "frequent_itemsets": (baskets.frequent_itemsets_job, (float,)),
+    "recommendations": (reviews.recommendation_job, (int,)),
+    "collocations": (text.collocation_job, ()),
+    "document_keywords": (text.document_keywords_job, (int,)),
 }
 
 

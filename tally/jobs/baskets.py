@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tally.jobs.common import JobResult
+from tally.jobs.common import JobResult, records_result
 from tally.operators.baskets import ordered_pair_counts
-from tally.plans.baskets import top_pairs
+from tally.plans.baskets import itemset_rows, top_pairs
 from tally.sinks.text import key_value_line, write_key_values, write_ordered
 from tally.sources.text import read_baskets, read_pair_frequencies
 
@@ -31,3 +31,8 @@ def top_pairs_job(
     top = read_pair_frequencies(spark, top_path)
     ranked_top = top_pairs(top, k)
     return JobResult(outputs={"counts": stored, "top": ranked_top.select("item_a", "item_b", "freq", "pos")})
+
+
+def frequent_itemsets_job(spark: SparkSession, input_path: str, output_path: str, min_share: float = 0.01) -> JobResult:
+    """Writes every set of items that at least ``min_share`` of the basket owners hold, with its count and share."""
+    return records_result("itemsets", itemset_rows(read_baskets(spark, input_path), min_share), output_path)

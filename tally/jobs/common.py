@@ -7,6 +7,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from tally.sinks.text import write_records
+from tally.sources.text import read_records
+
 log = logging.getLogger("tally.jobs")
 
 
@@ -21,3 +24,9 @@ class JobResult:
         for name, value in self.counters.items():
             log.info("%s %s=%s", job, name, value)
         return self
+
+
+def records_result(name: str, df: DataFrame, path: str) -> JobResult:
+    """Writes ``df`` to ``path`` as tab-separated records and returns them as read back."""
+    write_records(df, path)
+    return JobResult(outputs={name: read_records(df.sparkSession, path, df.schema)})

@@ -3,18 +3,26 @@ bias-free product ratings, per-user product lists and co-review pairs."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.jobs.common import JobResult, log
+from tally.jobs.common import JobResult, log, records_result
 from tally.operators import baskets as pairs_ops
 from tally.operators import ratings, rows
 from tally.plans.baskets import frequent_pairs
+from tally.plans.reviews import recommendation_rows
 from tally.sinks.text import key_value_line, write_item_lists, write_key_values, write_ordered
+from tally.sources.checkpoints import RoundFiles
 from tally.sources.reviews import read_reviews_csv
 from tally.sources.text import read_lines, read_pair_frequencies
 
 
+def _parsed_once(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+    """The reviews of a CSV file, stored: a file whose fields hold line breaks can't be split, so it is parsed once."""
+    reviews = read_reviews_csv(spark, path)
+    return RoundFiles(spark, "reviews").save(reviews.select(*columns) if columns else reviews, "parsed")
+
+
 def review_ingest_job(spark: SparkSession, input_path: str, valid_path: str, quarantine_path: str) -> JobResult:
     """Splits raw reviews into typed valid rows and a quarantine of the rest.
 
@@ -22,7 +30,7 @@ def review_ingest_job(spark: SparkSession, input_path: str, valid_path: str, qua
     ``(review_id, product_id, user_id, score, review_time)``; invalid rows go
     unchanged to a second Parquet table. Both counts are reported.
     """
-    raw = read_reviews_csv(spark, input_path)
+    raw = _parsed_once(spark, input_path)
     cols = ["review_id", "product_id", "user_id", "score", "review_time"]
     ratings.valid_reviews(raw).select(*cols).write.mode("errorifexists").parquet(valid_path)
     ratings.invalid_reviews(raw).write.mode("errorifexists").parquet(quarantine_path)
@@ -45,7 +53,7 @@ def normalized_ratings_job(spark: SparkSession, input_path: str, centered_path:
     user and product) and the product means as ``product<TAB>mean`` lines.
     Rows without a numeric score are rejected before anything is computed.
     """
-    valid = ratings.valid_reviews(read_reviews_csv(spark, input_path))
+    valid = ratings.valid_reviews(_parsed_once(spark, input_path, "review_id", "product_id", "user_id", "score"))
     write_key_values(ratings.centered_ratings(valid), centered_path, ["product_id"], "centered")
     stored = _read_product_values(spark, centered_path, "centered")
     write_key_values(ratings.product_mean_rating(stored), means_path, ["product_id"], "mean_rating")
@@ -71,7 +79,7 @@ def co_review_job(spark: SparkSession, input_path: str, output_dir: str, min_cou
     pairs and logs a ten-pair preview. The score is never read.
     """
     base = output_dir.rstrip("/")
-    reviews = read_reviews_csv(spark, input_path)
+    reviews = _parsed_once(spark, input_path, "user_id", "product_id")
     owner_item = pairs_ops.owner_items(reviews, "user_id", "product_id")
     write_item_lists(pairs_ops.item_sets(owner_item).withColumnRenamed("owner", "user_id"), f"{base}/products")
     write_key_values(pairs_ops.unordered_pair_counts(owner_item), f"{base}/pairs", ["item_a", "item_b"], "freq")
@@ -86,6 +94,11 @@ def co_review_job(spark: SparkSession, input_path: str, output_dir: str, min_cou
     return result.report("co_review")
 
 
+def recommendation_job(spark: SparkSession, input_path: str, output_path: str, k: int = 10) -> JobResult:
+    """Writes for each reviewer the ``k`` unreviewed products most like the reviewed ones."""
+    return records_result("recommendations", recommendation_rows(read_reviews_csv(spark, input_path), k), output_path)
+
+
 def _read_product_values(spark: SparkSession, path: str, name: str):
     """``(product_id, name)`` from ``product<TAB>number`` lines."""
     parts = F.split("line", "\t", 2)

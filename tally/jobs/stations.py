@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tally.jobs.common import JobResult
+from tally.jobs.common import JobResult, records_result
 from tally.operators import stations as ops
+from tally.operators.alternatives import nearest_alternatives
+from tally.operators.periods import full_periods
 from tally.plans.stations import critical_stations_by_sql
 from tally.sinks.text import write_document
-from tally.sources.stations import read_delimited, read_register, read_stations
+from tally.sources.delimited import read_delimited, read_typed
+from tally.sources.stations import read_register, read_stations
 from tally.sources.text import read_lines
 
 
@@ -54,10 +57,12 @@ def critical_stations_job(
 
 
 def critical_stations_sql_job(
-    spark: SparkSession, readings_path: str, stations_path: str, threshold: float = 0.4
+    spark: SparkSession, readings_path: str, stations_path: str, output_path: str, threshold: float = 0.4
 ) -> JobResult:
     """The critical-station search as SQL over files whose columns are named by their headers.
 
+    Writes the stations, ties kept, as tab-separated records.
+
     The register's header must name ``station_id``, ``ts``, ``used_slots``
     and ``free_slots``; the station file's first three columns are taken as
     id, longitude and latitude whatever their header names.
@@ -70,4 +75,35 @@ def critical_stations_sql_job(
         F.col(first[1]).cast("double").alias("longitude"),
         F.col(first[2]).cast("double").alias("latitude"),
     )
-    return JobResult(outputs={"stations": critical_stations_by_sql(spark, readings, stations, threshold)})
+    return records_result("stations", critical_stations_by_sql(spark, readings, stations, threshold), output_path)
+
+
+def typed_tables_job(spark: SparkSession, output_dir: str, **inputs: str) -> JobResult:
+    """Turns delimited files into Parquet tables with column types inferred from all values.
+
+    ``inputs`` maps table names to paths. Each table is written to a folder of
+    its name under ``output_dir``. The output ``types`` lists ``(table_name,
+    position, column_name, data_type)``.
+    """
+    outputs, types = {}, None
+    for name, path in inputs.items():
+        table, found = read_typed(spark, path)
+        table.write.mode("errorifexists").parquet(f"{output_dir.rstrip('/')}/{name}")
+        outputs[name] = spark.read.parquet(f"{output_dir.rstrip('/')}/{name}")
+        found = found.select(F.lit(name).alias("table_name"), "*")
+        types = found if types is None else types.unionByName(found)
+    return JobResult(outputs=outputs | {"types": types})
+
+
+def alternative_stations_job(
+    spark: SparkSession, readings_path: str, stations_path: str, output_path: str, threshold: float = 0.4
+) -> JobResult:
+    """Writes for each critically full slot the nearest station that is not critical then."""
+    slots = ops.slot_criticality(ops.clean_readings(read_register(spark, readings_path)))
+    found = nearest_alternatives(slots, read_stations(spark, stations_path), threshold)
+    return records_result("alternatives", found, output_path)
+
+
+def full_periods_job(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Writes each period during which a station stayed full."""
+    return records_result("periods", full_periods(ops.clean_readings(read_register(spark, input_path))), output_path)

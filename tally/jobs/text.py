@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tally.jobs.common import JobResult
+from tally.jobs.common import JobResult, records_result
 from tally.operators import rows, text
 from tally.sinks.text import write_key_values, write_lines
+from tally.sources.checkpoints import RoundFiles
 from tally.sources.text import read_frequencies, read_key_values, read_lines
 
 
@@ -83,6 +84,26 @@ def prefix_profile_job(
     near = read_lines(spark, f"{base}/near_max").withColumnRenamed("line", "term")
     result = JobResult(
         outputs={"records": records, "near_max": near, "histogram": hist},
-        counters={"n_rows": int(stats.term) if stats else 0, "max_freq": stats.freq if stats else None},
+        counters={
+            "n_rows": int(stats.term) if stats else 0,
+            "max_freq": stats.freq if stats else None,
+            "n_near_max": near.count(),
+        },
     )
     return result.report("prefix_profile")
+
+
+def collocation_job(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Writes the corpus's collocations as ``term<TAB>freq<TAB>strength`` lines."""
+    # The counts feed four sums, so they are made once.
+    counts = RoundFiles(spark, "bigrams").save(text.bigram_counts(read_lines(spark, input_path)), "counts")
+    return records_result("collocations", text.collocations(counts), output_path)
+
+
+def document_keywords_job(spark: SparkSession, input_path: str, output_path: str, k: int = 10) -> JobResult:
+    """Writes each document's ``k`` keywords with their counts, scores and ranks.
+
+    An input line is a document's name, a tab and one line of its text.
+    """
+    lines = read_key_values(spark, input_path, strip_cr=False)
+    return records_result("keywords", text.document_keywords(lines, k, "term", "raw_value"), output_path)

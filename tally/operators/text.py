@@ -8,7 +8,7 @@ rows: each task sends at most one partial count per term.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import (
@@ -124,3 +124,51 @@ def frequency_histogram(freqs: DataFrame, col: str = "freq", width: int = 100, b
         F.count(F.lit(1)).cast("bigint").alias("n_terms")
     )
 
+
+
+def collocations(counts: DataFrame, min_count: int = 2, min_strength: float = 10.83) -> DataFrame:
+    """``(term, freq, strength)``: bigrams whose words meet significantly more often than chance.
+
+    ``counts`` has the bigrams and their ``freq``. ``strength`` is the
+    log-likelihood ratio of the two-by-two table of first and second words;
+    10.83 is exceeded by chance in fewer than one of a thousand cases. Both
+    marginals are sums over the distinct bigrams, not over the corpus.
+    """
+    pairs = counts.select("term", "freq", F.split_part("term", F.lit(" "), F.lit(1)).alias("_x"), F.split_part("term", F.lit(" "), F.lit(2)).alias("_y"))
+    firsts = pairs.groupBy("_x").agg(F.sum("freq").cast("double").alias("_row"))
+    seconds = pairs.groupBy("_y").agg(F.sum("freq").cast("double").alias("_column"))
+    total = counts.agg(F.sum("freq").cast("double").alias("_all"))
+    # One row.
+    table = pairs.filter(F.col("freq") >= min_count).join(firsts, "_x").join(seconds, "_y").crossJoin(F.broadcast(total))
+    a, row, column, every = F.col("freq").cast("double"), F.col("_row"), F.col("_column"), F.col("_all")
+
+    def part(cell: Column, rows: Column, columns: Column) -> Column:
+        return F.when(cell > 0, cell * F.ln(cell * every / (rows * columns))).otherwise(0.0)
+
+    strength = 2 * (
+        part(a, row, column)
+        + part(row - a, row, every - column)
+        + part(column - a, every - row, column)
+        + part(every - row - column + a, every - row, every - column)
+    )
+    found = table.filter(a * every > row * column).select("term", "freq", strength.alias("strength"))
+    return found.filter(F.col("strength") >= min_strength)
+
+
+def document_keywords(lines: DataFrame, k: int = 10, doc: str = "doc_name", col: str = "line") -> DataFrame:
+    """``(doc_name, term, freq, score, pos)``: the ``k`` words that set each document apart.
+
+    The score is the word's count in the document times the logarithm of the
+    share of documents without counting those that hold it, ``freq * ln(D /
+    df)``, rounded half up to six decimals; ties go to the smaller word.
+    Documents without words count neither in ``D`` nor in the result.
+    """
+    words_of = lines.select(F.col(doc).alias("doc_name"), F.explode(tokenize(col)).alias("term"))
+    counts = words_of.groupBy("doc_name", "term").agg(F.count(F.lit(1)).alias("freq"))
+    held = counts.groupBy("term").agg(F.count(F.lit(1)).alias("_df"))
+    # One row.
+    documents = F.broadcast(counts.select("doc_name").distinct().agg(F.count(F.lit(1)).alias("_d")))
+    score = F.round(F.col("freq") * F.ln(F.col("_d") / F.col("_df")), 6)
+    scored = counts.join(held, "term").crossJoin(documents).select("doc_name", "term", "freq", score.alias("score"))
+    order = Window.partitionBy("doc_name").orderBy(F.desc("score"), F.asc("term"))
+    return scored.withColumn("pos", F.row_number().over(order)).filter(F.col("pos") <= k)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import baskets as ops
-from tally.operators import rows
+from tally.operators import itemsets, rows
 from tally.sources.tables import load
 
 
@@ -108,3 +108,17 @@ FROM ({BASKET_UNORDERED_PAIR_COUNTS_SQL}) WHERE freq >= 2
 def basket_frequent_pairs(spark: SparkSession, base_dir: str, min_count: int = 2) -> DataFrame:
     """Unordered basket pairs held by at least ``min_count`` owners, most supported first."""
     return frequent_pairs(basket_unordered_pair_counts(spark, base_dir), min_count)
+
+
+def frequent_itemsets(spark: SparkSession, base_dir: str, min_share: float = 0.01) -> DataFrame:
+    """``(itemset, n_items, freq, support)``: every set of items that a share of all owners hold together."""
+    return itemset_rows(baskets(spark, base_dir), min_share)
+
+
+def itemset_rows(parsed: DataFrame, min_share: float) -> DataFrame:
+    """The frequent item sets of parsed baskets, items joined by commas; see ``frequent_itemsets``."""
+    n_owners = parsed.select("basket_id").distinct().count()
+    sets = itemsets.frequent_itemsets(ops.basket_owner_items(parsed), n_owners, min_share)
+    return sets.select(
+        F.array_join("items", ",").alias("itemset"), F.size("items").alias("n_items"), "freq", (F.col("freq") / F.lit(n_owners)).alias("support")
+    )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tally.operators import baskets as pairs_ops
 from tally.operators import bias, graph, ratings, rows
+from tally.operators.recommend import recommend
 from tally.plans.baskets import frequent_pairs, top_pairs
+from tally.sources.checkpoints import RoundFiles
 from tally.sources.tables import load
 
 
@@ -293,3 +295,35 @@ def score_prediction(spark: SparkSession, base_dir: str, lam: float = 5.0, round
     held_out = (F.col("review_id") % 10) == 0
     model = bias.fit_biases(valid.filter(~held_out), lam, rounds)
     return bias.predict(model, valid.filter(held_out)).select("review_id", "predicted")
+
+
+RECOMMENDATIONS_SQL = """
+WITH o AS (SELECT DISTINCT user_id, product_id FROM reviews),
+n AS (SELECT product_id, count(*) AS n FROM o GROUP BY 1),
+p AS (
+  SELECT x.product_id AS item, y.product_id AS other, count(*) AS c
+  FROM o x JOIN o y ON x.user_id = y.user_id AND x.product_id <> y.product_id GROUP BY 1, 2 HAVING count(*) >= 2
+),
+l AS (
+  SELECT item, other, round(c / sqrt(a.n::DOUBLE * b.n), 6)::DECIMAL(7, 6) AS likeness
+  FROM p JOIN n a ON a.product_id = item JOIN n b ON b.product_id = other
+  QUALIFY row_number() OVER (PARTITION BY item ORDER BY likeness DESC, other) <= 10
+),
+s AS (SELECT user_id, other AS product_id, sum(likeness) AS score FROM o JOIN l ON l.item = o.product_id GROUP BY 1, 2)
+SELECT user_id, product_id, score::DOUBLE AS score,
+       (row_number() OVER (PARTITION BY user_id ORDER BY s.score DESC, product_id))::INTEGER AS pos
+FROM s ANTI JOIN o USING (user_id, product_id) QUALIFY pos <= 10
+"""
+
+
+def recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each reviewer, the unreviewed products most like the reviewed ones."""
+    return recommendation_rows(_reviews(spark, base_dir), k)
+
+
+def recommendation_rows(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """``(user_id, product_id, score, pos)`` from raw reviews; scores given are never read."""
+    pairs = pairs_ops.owner_items(reviews, "user_id", "product_id")
+    # Five steps need the pairs; they are made once.
+    best = recommend(RoundFiles(reviews.sparkSession, "reviewed").save(pairs, "pairs"), k)
+    return best.select(F.col("owner").alias("user_id"), F.col("item").alias("product_id"), "score", "pos")

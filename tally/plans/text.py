@@ -305,3 +305,49 @@ SELECT count_if(ok)::BIGINT AS kept, count_if(NOT ok)::BIGINT AS dropped FROM (
                   AND TRY_CAST(raw_value AS BIGINT) IS NOT NULL, false) AS ok
   FROM ({_KV_SQL}))
 """
+
+
+# Log-likelihood ratio of the two-by-two table of first and second words.
+COLLOCATIONS_SQL = f"""
+WITH g AS (SELECT term, freq, split_part(term, ' ', 1) AS x, split_part(term, ' ', 2) AS y FROM ({BIGRAM_COUNTS_SQL})),
+t AS (
+  SELECT term, freq, freq::DOUBLE AS a, (sum(freq) OVER (PARTITION BY x))::DOUBLE AS r,
+         (sum(freq) OVER (PARTITION BY y))::DOUBLE AS c, (sum(freq) OVER ())::DOUBLE AS n
+  FROM g
+),
+s AS (
+  SELECT term, freq, 2 * (
+      a * ln(a * n / (r * c))
+      + CASE WHEN r > a THEN (r - a) * ln((r - a) * n / (r * (n - c))) ELSE 0 END
+      + CASE WHEN c > a THEN (c - a) * ln((c - a) * n / ((n - r) * c)) ELSE 0 END
+      + CASE WHEN n - r - c + a > 0 THEN (n - r - c + a) * ln((n - r - c + a) * n / ((n - r) * (n - c))) ELSE 0 END
+    ) AS strength
+  FROM t WHERE a >= 2 AND a * n > r * c
+)
+SELECT * FROM s WHERE strength >= 10.83
+"""
+
+
+def corpus_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recurring bigrams whose words follow each other significantly more often than chance."""
+    return text.collocations(corpus_bigram_counts(spark, base_dir))
+
+
+DOCUMENT_KEYWORDS_SQL = """
+WITH w AS (
+  SELECT doc_name, unnest(string_split_regex(lower(line), '[ \\t\\n\\x0B\\f\\r]+')) AS term FROM doc_lines
+),
+c AS (SELECT doc_name, term, count(*)::BIGINT AS freq FROM w WHERE term <> '' GROUP BY 1, 2),
+s AS (
+  SELECT doc_name, term, freq,
+         round(freq * ln((SELECT count(DISTINCT doc_name) FROM c) / (count(*) OVER (PARTITION BY term))), 6) AS score
+  FROM c
+)
+SELECT doc_name, term, freq, score, (row_number() OVER (PARTITION BY doc_name ORDER BY score DESC, term))::INTEGER AS pos
+FROM s QUALIFY pos <= 10
+"""
+
+
+def document_keywords(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The words that set each document apart from the rest of the corpus."""
+    return text.document_keywords(load(spark, base_dir, "doc_lines"), k)

@@ -29,6 +29,15 @@ def write_key_values(df: DataFrame, path: str, keys: Sequence[str], value: str)
     _write(key_value_line(keys, value), df, path)
 
 
+#: How a null is written in tab-separated records.
+NULL = r"\N"
+
+
+def write_records(df: DataFrame, path: str) -> None:
+    """Writes all columns as tab-separated text; ``read_records`` reads them back."""
+    _write(F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit(NULL)) for c in df.columns]), df, path)
+
+
 def write_lines(df: DataFrame, path: str, col: str) -> None:
     """Writes one value of ``col`` per line."""
     _write(F.col(col).cast("string"), df, path)

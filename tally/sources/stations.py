@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions.text import strip_trailing_cr
+from tally.operators.rows import drop_header, project_fields
 from tally.sources.text import read_lines
 
 # Header lines of the two files as they are written.
@@ -17,9 +19,10 @@ REGISTER_HEADER = "station_id\tts\tused_slots\tfree_slots"
 STATIONS_HEADER = "id\tlon\tlat\tname"
 
 
-def _fields(spark: SparkSession, path: str) -> DataFrame:
-    lines = read_lines(spark, path).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-    return lines.withColumn("_f", F.split("line", "\t", -1))
+def _fields(spark: SparkSession, path: str, header: str, names: list[str]) -> DataFrame:
+    """The first fields of every line but the header's, as text."""
+    lines = read_lines(spark, path).withColumn("line", strip_trailing_cr("line"))
+    return project_fields(drop_header(lines, "equals", header), "\t", {name: i for i, name in enumerate(names)})
 
 
 def read_register(spark: SparkSession, path: str, header: str | None = None) -> DataFrame:
@@ -29,18 +32,10 @@ def read_register(spark: SparkSession, path: str, header: str | None = None) ->
     text for the parser; counts that are empty or not integers become null,
     so the parser can quarantine them.
     """
-    head = header if header is not None else REGISTER_HEADER
-    f = _fields(spark, path).filter(F.col("line") != head)
-
-    def count(i: int):
-        v = F.get(F.col("_f"), i)
-        return F.when(v.rlike(r"\A[+-]?[0-9]+\z"), v.try_cast("int"))
-    return f.select(
-        F.get(F.col("_f"), 0).alias("station_id"),
-        F.get(F.col("_f"), 1).alias("ts"),
-        count(2).alias("used_slots"),
-        count(3).alias("free_slots"),
-    )
+    names = ["station_id", "ts", "used_slots", "free_slots"]
+    fields = _fields(spark, path, REGISTER_HEADER if header is None else header, names)
+    counts = {c: F.when(F.col(c).rlike(r"\A[+-]?[0-9]+\z"), F.col(c).try_cast("int")) for c in names[2:]}
+    return fields.withColumns(counts)
 
 
 def read_stations(spark: SparkSession, path: str, header: str = STATIONS_HEADER) -> DataFrame:
@@ -48,14 +43,5 @@ def read_stations(spark: SparkSession, path: str, header: str = STATIONS_HEADER)
 
     Only lines equal to ``header`` are dropped.
     """
-    f = _fields(spark, path).filter(F.col("line") != header)
-    return f.select(
-        F.get(F.col("_f"), 0).alias("station_id"),
-        F.get(F.col("_f"), 1).try_cast("double").alias("longitude"),
-        F.get(F.col("_f"), 2).try_cast("double").alias("latitude"),
-    )
-
-
-def read_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
-    """Reads a delimited file naming columns from its header line; every column is text."""
-    return spark.read.options(header="true", sep=sep, inferSchema="false").csv(path)
+    fields = _fields(spark, path, header, ["station_id", "longitude", "latitude"])
+    return fields.withColumns({c: F.col(c).try_cast("double") for c in ("longitude", "latitude")})

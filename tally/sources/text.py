@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tally.operators.baskets import parse_baskets
+from tally.operators.rows import project_fields
 from tally.operators.text import frequency_records, key_value_records
+from tally.sinks.text import NULL
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -41,6 +44,12 @@ def read_pair_frequencies(spark: SparkSession, path: str) -> DataFrame:
     return recs.select(F.get(parts, 0).alias("item_a"), F.get(parts, 1).alias("item_b"), "freq")
 
 
+def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Tab-separated records that ``write_records`` wrote, with the types of ``schema``."""
+    fields = project_fields(read_lines(spark, path), "\t", {f.name: i for i, f in enumerate(schema)})
+    return fields.select(*[F.nullif(F.col(f.name), F.lit(NULL)).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def read_baskets(spark: SparkSession, path: str) -> DataFrame:
     """``(basket_id, items)`` from ``owner,item,item,…`` lines, repeated items kept."""
     return parse_baskets(read_lines(spark, path)).select("basket_id", "items")
