@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+import sys
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,13 +27,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.pieces import LONGEST_KEPT, SPACE, vocabulary
+from tally.llm.pieces import LONGEST_KEPT, SPACE, Vocabulary, vocabulary
 from tally.llm.texts import read_table, stored
 
 #: Texts above this number of characters are cut into chunks of that length.
 CHUNK_CHARS = 32_768
 #: Parts that a worker remembers; once there are more, those not seen since the last time are forgotten.
-MEMORY = 500_000
+#: Parts have at most 64 characters and mostly far fewer, so this is some 60 MB.
+MEMORY = 200_000
 
 WORD_BEGIN = re.compile("(?<=[^ ]) ")
 
@@ -39,8 +42,22 @@ WORD_BEGIN = re.compile("(?<=[^ ]) ")
 State = tuple[int, int, int] | None
 
 
+def packed(ids: Iterable[int]) -> bytes:
+    """Ids as 32-bit numbers side by side: small to remember and quick to join."""
+    return array("i", ids).tobytes()
+
+
+def last_id(encoded: bytes) -> int:
+    return int.from_bytes(encoded[-4:], sys.byteorder)
+
+
+def byte_pieces(pieces: Vocabulary) -> list[int]:
+    """The ids that stand for single bytes."""
+    return [pieces.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+
+
 class Encoder(dict):
-    """Ids by part of a text; unknown parts are searched and remembered."""
+    """Packed ids by part of a text; unknown parts are searched and remembered."""
 
     def __init__(self, model: bytes):
         super().__init__()
@@ -50,20 +67,21 @@ class Encoder(dict):
         self.longest = max(map(len, self.ids))
         # Every ending of a piece; -1 if it is no piece itself.
         self.endings = {p[i:]: -1 for p in self.ids for i in range(len(p))} | self.ids
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
-        self.bytes = [self.vocabulary.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.fits: dict[int, bool] = {}
+        self.older: dict[str, bytes] = {}
+        self.bytes = byte_pieces(self.vocabulary)
         self.spelling = frozenset(self.bytes)
 
     def allowed(self, left: int, right: int) -> bool:
         """Whether ``right`` may follow ``left``."""
-        known = self.fits.get((left, right))
+        pair = left << 32 | right
+        known = self.fits.get(pair)
         if known is None:
             pieces = self.vocabulary.pieces
             known = left in self.spelling or self.vocabulary.encode_part(pieces[left] + pieces[right]) == [left, right]
             if len(self.fits) > MEMORY:
                 self.fits.clear()
-            self.fits[left, right] = known
+            self.fits[pair] = known
         return known
 
     def spell(self, char: str) -> list[int]:
@@ -90,7 +108,7 @@ class Encoder(dict):
                 return begin, (piece,)
         return end - 1, tuple(self.spell(part[end - 1]))
 
-    def encode_long(self, part: str) -> list[int]:
+    def encode_long(self, part: str) -> bytes:
         """The ids of a part of any length, searched from its begin."""
         steps = [(0, ())]
         for end in range(1, len(part) + 1):
@@ -100,24 +118,25 @@ class Encoder(dict):
         while end:
             end, ids = steps[end]
             path.append(ids)
-        return list(chain.from_iterable(reversed(path)))
+        return packed(chain.from_iterable(reversed(path)))
 
-    def __missing__(self, part: str) -> tuple[int, ...] | list[int]:
+    def __missing__(self, part: str) -> bytes:
         if len(part) > LONGEST_KEPT:
             return self.encode_long(part)
         encoded = self.older.get(part)
         if encoded is None:
             # Beginnings are remembered like parts, since many words share them.
-            begin, ids = self.last_piece(part, len(part), lambda begin: self[part[:begin]][-1])
-            encoded = self[part[:begin]] + ids if begin else ids
+            begin, ids = self.last_piece(part, len(part), lambda begin: last_id(self[part[:begin]]))
+            encoded = self[part[:begin]] + packed(ids) if begin else packed(ids)
         if len(self) >= MEMORY:
             self.older = dict(self)
             self.clear()
         self[part] = encoded
         return encoded
 
-    def encode(self, text: str | None) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.vocabulary.parts(text))))
+    def encode(self, parts: list[str]) -> bytes:
+        """The packed ids of a text's parts in turn."""
+        return b"".join(map(self.__getitem__, parts))
 
 
 class Chunk:
@@ -209,12 +228,12 @@ class Chunk:
                         pairs.append(((b - self.first, e - self.first, p), leave))
         return pairs
 
-    def path(self, enter: State, leave: State) -> list[int]:
-        """Ids of the pieces after ``enter`` up to and with ``leave``."""
+    def path(self, enter: State, leave: State) -> bytes:
+        """Packed ids of the pieces after ``enter`` up to and with ``leave``."""
         split = self.halves()
         if split:
             head, words, tail = split
-            between = list(chain.from_iterable(map(self.encoder.__getitem__, self.encoder.vocabulary.part.findall(words))))
+            between = self.encoder.encode(self.encoder.vocabulary.part.findall(words))
             return head.path(enter, None) + between + tail.path(None, leave)
         reached = self.search([(enter[0] + self.first, enter[1] + self.first, enter[2])] if enter else [])
         if leave is None:
@@ -228,7 +247,7 @@ class Chunk:
             found += [piece] if piece >= 0 else reversed(self.encoder.spell(self.text[begin]))
             end, begin, piece = before[0]
             before = reached[end][begin, piece][1]
-        return found[::-1]
+        return packed(found[::-1])
 
 
 _encoders: dict[bytes, Encoder] = {}
@@ -271,10 +290,9 @@ def _as_state(values) -> State:
     return tuple(int(v) for v in values) if len(values) else None
 
 
-def _id_lists(found: list[list[int]]) -> pa.ListArray:
-    ends = np.concatenate(([0], np.cumsum([len(ids) for ids in found]))).astype(np.int32)
-    flat = np.fromiter(chain.from_iterable(found), np.int32, int(ends[-1]))
-    return pa.ListArray.from_arrays(ends, flat)
+def _id_lists(found: list[bytes]) -> pa.ListArray:
+    ends = np.concatenate(([0], np.cumsum([len(ids) // 4 for ids in found]))).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), np.int32))
 
 
 def encode_texts(
@@ -297,7 +315,7 @@ def encode_texts(
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                found = [encoder.encode(t) for t in part.column("text").to_pylist()]
+                found = [encoder.encode(encoder.vocabulary.parts(t)) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), _id_lists(found)], ["doc_id", "ids"])
 
     def chunks_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -327,7 +345,7 @@ def encode_texts(
     def paths_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [
-                Chunk(_encoder(model), text, before, after).path(_as_state(enter), _as_state(leave))
+                np.frombuffer(Chunk(_encoder(model), text, before, after).path(_as_state(enter), _as_state(leave)), np.int32)
                 for text, before, after, enter, leave in frame[["text", "before", "after", "enter", "leave"]].itertuples(index=False)
             ]
             yield frame[["row", "chunk"]].assign(ids=found)
@@ -339,6 +357,8 @@ def encode_texts(
     matrices = chunks.mapInPandas(matrices_of, "row bigint, chunk int, enters array<array<int>>, leaves array<array<int>>")
     settled = matrices.groupBy("row").applyInPandas(settle, "row bigint, chunk int, enter array<int>, leave array<int>")
     paths = chunks.join(settled, ["row", "chunk"]).mapInPandas(paths_of, "row bigint, chunk int, ids array<int>")
+    # Storing them also keeps the batches of long chunks small.
+    paths = stored(paths, "chunk-paths")
     whole = paths.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("chunks"))
     long_ids = whole.join(long_rows.select("row", "doc_id"), "row").select("doc_id", F.flatten("chunks.ids").alias("ids"))
     return rows.filter(~giant).mapInArrow(encode, f"doc_id {id_type}, ids array<int>").unionByName(long_ids)
@@ -370,9 +390,9 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(model)
-        spelled = [p.encode() for p in encoder.vocabulary.pieces]
-        for b, piece in enumerate(encoder.bytes):
+        pieces = vocabulary(model)
+        spelled = [p.encode() for p in pieces.pieces]
+        for b, piece in enumerate(byte_pieces(pieces)):
             spelled[piece] = bytes([b])
         spelled = pa.array(spelled, pa.large_binary())
         for batch in batches:
@@ -390,5 +410,8 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document as piece ids, with the digest of the decoded text."""
-    return encode_documents(read_table(spark, base_dir, "documents"))
+    """Every document as piece ids, with the digest of the decoded text.
+
+    The result is stored, which keeps the batches that workers hold small.
+    """
+    return stored(encode_documents(read_table(spark, base_dir, "documents")), "document-pieces")

@@ -19,10 +19,10 @@ def test_chunks_join_to_the_library_encoding():
     for _ in range(1500):
         text = "".join(pick.choices(PARTS if pick.random() < 0.5 else PARTS[4:], k=pick.randint(1, 25)))
         want = library.encode(text)
-        assert encoder.encode(text) == want
+        assert encoder.encode(encoder.vocabulary.parts(text)) == codec.packed(want)
         chunks = [codec.Chunk(encoder, *c) for c in codec.cut(encoder, text, pick.choice([1, 2, 5, 20]))]
         chosen = codec.join_chunks([c.matrix() for c in chunks])
-        assert [i for c, ends in zip(chunks, chosen) for i in c.path(*ends)] == want, text
+        assert b"".join(c.path(*ends) for c, ends in zip(chunks, chosen)) == codec.packed(want), text
 
 
 def test_round_trip_of_odd_and_giant_texts(spark, sf001):
