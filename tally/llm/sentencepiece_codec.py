@@ -405,13 +405,11 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``(doc_id, n_tokens, ids, text_sha256)``; the digest is that of the text decoded again."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = decode_ids(encode_texts(docs, model_path), model_path)
+    # Stored in between, so that an executor never runs workers for both directions at once.
+    decoded = decode_ids(stored(encode_texts(docs, model_path), "piece-ids"), model_path)
     return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2("text", 256).alias("text_sha256"))
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document as piece ids, with the digest of the decoded text.
-
-    The result is stored, which keeps the batches that workers hold small.
-    """
-    return stored(encode_documents(read_table(spark, base_dir, "documents")), "document-pieces")
+    """Every document as piece ids, with the digest of the decoded text."""
+    return encode_documents(read_table(spark, base_dir, "documents"))

@@ -61,9 +61,13 @@ def map_slots(sizes: DataFrame, shards: int, current: DataFrame | None = None, s
     load = [0] * shards
     for slot, shard in place.items():
         load[shard] += rows[slot][0]
-    most = sum(size for size, _ in rows.values()) / shards * (1 + slack)
+    mean = sum(size for size, _ in rows.values()) / shards
+    # Large slots leave first, as long as their shard stays at the mean: so few move.
+    for slot in sorted(place, key=lambda s: (-rows[s][0], s)):
+        if load[place[slot]] - rows[slot][0] >= mean:
+            load[place.pop(slot)] -= rows[slot][0]
     for slot in sorted(place, key=lambda s: (rows[s][0], s)):
-        if load[place[slot]] > most:
+        if load[place[slot]] > mean * (1 + slack):
             load[place.pop(slot)] -= rows[slot][0]
     smallest = [(size, shard) for shard, size in enumerate(load)]
     heapq.heapify(smallest)
