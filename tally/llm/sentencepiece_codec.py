@@ -33,8 +33,8 @@ from tally.llm.texts import read_table, stored
 #: Texts above this number of characters are cut into chunks of that length.
 CHUNK_CHARS = 32_768
 #: Parts that a worker remembers; once there are more, those not seen since the last time are forgotten.
-#: Parts have at most 64 characters and mostly far fewer, so this is some 60 MB.
-MEMORY = 200_000
+#: Parts have at most 64 characters and mostly far fewer, so this is some 40 MB with their encodings.
+MEMORY = 100_000
 
 WORD_BEGIN = re.compile("(?<=[^ ]) ")
 
