@@ -1,92 +1,179 @@
 """Toxicity scores from class-conditional language models.
 
 Two Kneser-Ney models, one of toxic and one of ordinary documents, give each
-expression a likelihood: the class's own discounted count, backed off to
-counts that both classes share. As Kneser-Ney counts contexts rather than
-occurrences, an expression counts once for each document that holds it.
-Expressions are words, and word beginnings, which also cover words never seen
-before. A document's evidence is the difference of the two log-likelihoods
-per word, over the whole text and over its most toxic passages; a logistic
-model turns it into a score between 0 and 1.
-
-Counts are kept in tables of fixed size indexed by hash, so every labelled
-document adds to them and they still fit into each worker.
+word a likelihood after the word before it. A pair of words that a class has
+seldom or never seen backs off to the number of different words that the
+class has seen before this one, that to the same number for all words with
+its beginning, and that to counts which both classes share. A document's
+evidence is the difference of the two log-likelihoods per word, over the whole
+text and over its most toxic passages; a logistic model turns it into a score
+between 0 and 1.
+
+The counts are Spark tables keyed by 64-bit hashes, and grow with the labelled
+documents. A small model is sent to every worker; a larger one is joined with
+the expressions of each text, which gives the same scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.texts import Words, byte_slices, read_table, stored, without
+from tally.llm.texts import BROADCAST_IDS, Words, byte_slices, mix, read_table, stored, without
 
-#: Bytes of a word that make an expression; None is the whole word.
-EXPRESSIONS = (None, 6)
-TABLE_BITS = 20
-DISCOUNT = 4.0
+#: Bytes of a word that make its beginning.
+BEGINNING = 6
+#: Expressions that fewer labelled texts hold back off: so few texts may share a word by chance.
+LEAST_TEXTS = 5
 #: Lengths in words of the passages of which the most toxic one counts.
 PASSAGES = (1, 4, 16)
-N_FEATURES = len(EXPRESSIONS) * (1 + len(PASSAGES))
+N_FEATURES = 1 + len(PASSAGES)
 #: The logistic model is fitted on at most this many labelled documents kept from the counts.
 CALIBRATION_ROWS = 20_000
+#: A model of up to this many expressions (48 MB) is sent to every worker.
+BROADCAST_EXPRESSIONS = 4_000_000
+
+COUNT_SCHEMA = "history bigint, word bigint, beginning bigint, ordinary bigint, toxic bigint, texts bigint"
+CLASSES = ("ordinary", "toxic")
 
-COUNT_SCHEMA = "kind int, bucket int, ordinary bigint, toxic bigint"
 
+def _expressions(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of what precedes each word, of the word, and of its beginning; the first two XORed are the pair's key."""
+    word = words.hashes()
+    before = np.concatenate((np.zeros(1, np.uint64), word[:-1]))[: len(word)]
+    before[words.first[:-1][np.diff(words.first) > 0]] = 0
+    return mix(before + np.uint64(1)), word, mix(words.hashes(BEGINNING) + np.uint64(2))
 
-def _buckets(words: Words, longest: int | None) -> np.ndarray:
-    return (words.hashes(longest) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of either class that hold each pair of words, by run of texts.
 
-def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per task, the documents of either class that hold each expression."""
-    size = 1 << TABLE_BITS
-    counts = np.zeros((len(EXPRESSIONS), 2, size), np.int64)
+    ``texts`` counts those where the pair has the first occurrence of its
+    second word, so over all pairs of a word it sums to the texts with the word.
+    """
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
         for row, data, offsets in byte_slices(batch.column("text")):
             words = Words(data, offsets)
-            texts = words.texts()
-            for kind, longest in enumerate(EXPRESSIONS):
-                held = np.unique((texts << TABLE_BITS) | _buckets(words, longest))
-                label = toxic[row + (held >> TABLE_BITS)]
-                for c in (0, 1):
-                    counts[kind, c] += np.bincount(held[label == c] & (size - 1), minlength=size)
-    for kind in range(len(EXPRESSIONS)):
-        seen = np.flatnonzero(counts[kind].any(axis=0))
-        columns = [np.full(len(seen), kind, np.int32), seen.astype(np.int32), *counts[kind][:, seen]]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["kind", "bucket", "ordinary", "toxic"])
-
-
-def expression_ratios(labelled: DataFrame) -> np.ndarray | None:
-    """Log-likelihood ratio of the toxic to the ordinary model for every expression.
-
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1). None if a class has no
-    documents. The counts reach the driver summed, at most one row per entry
-    of the fixed tables.
+            if not len(words):
+                continue
+            history, word, beginning = _expressions(words)
+            pair, texts = history ^ word, words.texts()
+            order = np.lexsort((word, texts))
+            opens = np.zeros(len(words), np.int64)
+            opens[order] = np.concatenate(([True], (word[order][1:] != word[order][:-1]) | (texts[order][1:] != texts[order][:-1])))
+            order = np.lexsort((texts, pair))
+            pair, texts = pair[order], texts[order]
+            new = np.concatenate(([True], pair[1:] != pair[:-1]))
+            label = toxic[row + texts]
+            once = new | np.concatenate(([True], texts[1:] != texts[:-1]))
+            first = np.flatnonzero(new)
+            counts = [np.add.reduceat((once & (label == c)).astype(np.int64), first) for c in (0, 1)]
+            counts.append(np.add.reduceat(opens[order], first))
+            keys = [k[order[first]].view(np.int64) for k in (history, word, beginning)]
+            names = ["history", "word", "beginning", *CLASSES, "texts"]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*keys, *counts)], names)
+
+
+def _discounts(counts: DataFrame) -> dict[str, float]:
+    """The Kneser-Ney discount of each class: the share of single counts among single and, doubly weighted, double ones."""
+    seen = counts.agg(*[F.count_if(F.col(c) == n).alias(f"{c}{n}") for c in CLASSES for n in (1, 2)]).first()
+    return {c: (seen[f"{c}1"] + 0.5) / (seen[f"{c}1"] + 2 * seen[f"{c}2"] + 1) for c in CLASSES}
+
+
+def expression_ratios(labelled: DataFrame) -> tuple[DataFrame, float] | None:
+    """``(key, ratio)``: log-likelihood ratios of the toxic to the ordinary model, and that of unknown words.
+
+    ``labelled`` has ``text`` and ``toxic`` (0 or 1). A pair's ratio stands for
+    itself. Without one, the ratios of the history and the word are added; a
+    word without one has that of its beginning. None if a class has no words.
     """
-    counted = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_count_expressions, COUNT_SCHEMA)
-    sums = counted.groupBy("kind", "bucket").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    table = sums.toArrow()
-    counts = np.zeros((len(EXPRESSIONS), 2, 1 << TABLE_BITS))
-    kind, bucket = table["kind"].to_numpy(), table["bucket"].to_numpy()
-    for c, name in enumerate(("ordinary", "toxic")):
-        counts[kind, c, bucket] = table[name].to_numpy()
-    totals = counts.sum(axis=2, keepdims=True)
-    if not totals.all():
+    counted = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_count_pairs, COUNT_SCHEMA)
+    sums = [F.sum(c).alias(c) for c in (*CLASSES, "texts")]
+    pairs = counted.groupBy("history", "word").agg(F.first("beginning").alias("beginning"), *sums)
+    pairs = stored(pairs, "toxicity-pairs")
+
+    def follows(c: str) -> Column:
+        return F.count_if(F.col(c) > 0).alias(c)
+
+    words = pairs.groupBy("word").agg(F.first("beginning").alias("beginning"), *map(follows, CLASSES), sums[-1])
+    words = stored(words, "toxicity-words")
+    starts = words.groupBy("beginning").agg(*sums)
+    total = words.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in CLASSES]).first().asDict()
+    if not all(total.values()):
         return None
-    shared = counts.sum(axis=1, keepdims=True) + 0.5
-    shared /= shared.sum(axis=2, keepdims=True)
-    set_aside = np.minimum(counts, DISCOUNT).sum(axis=2, keepdims=True) / totals
-    likelihood = np.log(np.maximum(counts - DISCOUNT, 0) / totals + set_aside * shared)
-    return (likelihood[:, 1] - likelihood[:, 0]).astype(np.float32)
+
+    # Each level's likelihood is its discounted count plus what the discounts set aside, dealt out by the level below.
+    def seen(c: str, off: dict[str, float]) -> Column:
+        return F.greatest(F.col(c) - off[c], F.lit(0.0))
+
+    def ratio(likelihood: Callable[[str], Column]) -> Column:
+        return F.log(likelihood("toxic")) - F.log(likelihood("ordinary"))
+
+    def aside(counts: DataFrame, off: dict[str, float]) -> dict[str, float]:
+        kinds = counts.agg(*map(follows, CLASSES)).first()
+        return {c: off[c] * kinds[c] / total[c] for c in CLASSES}
+
+    off = _discounts(starts)
+    rest = aside(starts, off)
+    both = F.col("ordinary") + F.col("toxic")
+    starts = starts.select(
+        "beginning",
+        F.col("texts").alias("_texts"),
+        both.alias("_both"),
+        *[(seen(c, off) / total[c] + rest[c] * both / sum(total.values())).alias(f"_{c}") for c in CLASSES],
+    )
+    unknown = float(np.log(rest["toxic"] / rest["ordinary"]))
+
+    off = _discounts(words)
+    rest = aside(words, off)
+    unknown_word = float(np.log(rest["toxic"] / rest["ordinary"]))
+    words = words.join(starts, "beginning").select(
+        "word",
+        "texts",
+        *[(seen(c, off) / total[c] + rest[c] * F.col(f"_{c}") * both / F.col("_both")).alias(f"_{c}") for c in CLASSES],
+    )
+
+    off = _discounts(pairs)
+    histories = pairs.groupBy("history").agg(
+        *[F.sum(c).alias(f"{c}_all") for c in CLASSES],
+        *[F.coalesce(off[c] * F.count_if(F.col(c) > 0) / F.nullif(F.sum(c), F.lit(0)), F.lit(1.0)).alias(f"{c}_rest") for c in CLASSES],
+        F.sum(both).alias("_seen"),
+    )
+    known = pairs.filter(both >= LEAST_TEXTS).drop("texts").join(histories, "history").join(words, "word")
+    table = [
+        known.select(
+            F.col("history").bitwiseXOR(F.col("word")).alias("key"),
+            ratio(lambda c: seen(c, off) / F.greatest(f"{c}_all", F.lit(1)) + F.col(f"{c}_rest") * F.col(f"_{c}")).alias("ratio"),
+        ),
+        histories.filter(F.col("_seen") >= LEAST_TEXTS).select("history", ratio(lambda c: F.col(f"{c}_rest"))),
+        words.filter(F.col("texts") >= LEAST_TEXTS).select("word", ratio(lambda c: F.col(f"_{c}"))),
+        starts.filter(F.col("_texts") >= LEAST_TEXTS).select("beginning", ratio(lambda c: F.col(f"_{c}")) + unknown_word),
+    ]
+    table = table[0].union(table[1]).union(table[2]).union(table[3])
+    return stored(table.select("key", F.col("ratio").cast("float").alias("ratio")), "toxicity-model"), unknown + unknown_word
+
+
+def _word_ratios(keys: np.ndarray, ratios: np.ndarray, unknown: float, words: Words) -> np.ndarray:
+    """The log-likelihood ratio of every word, from a table in order of its keys."""
+
+    def look_up(wanted: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+        if not len(keys):
+            return np.full(len(wanted), otherwise)
+        distinct, place = np.unique(wanted, return_inverse=True)
+        at = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
+        return np.where((keys[at] == distinct)[place], ratios[at][place], otherwise)
+
+    history, word, beginning = _expressions(words)
+    return look_up(history ^ word, look_up(history, 0.0) + look_up(word, look_up(beginning, unknown)))
 
 
-def text_evidence(ratios: np.ndarray, column: pa.Array) -> np.ndarray:
-    """A row of features per text: mean ratios, and the highest mean ratio of a passage."""
+def text_evidence(ratios_of: Callable[[int, Words], np.ndarray], column: pa.Array) -> np.ndarray:
+    """A row of features per text: the mean ratio of its words, and the highest mean ratio of a passage."""
     out = np.zeros((len(column), N_FEATURES))
     for row, data, offsets in byte_slices(column):
         words = Words(data, offsets)
@@ -94,17 +181,13 @@ def text_evidence(ratios: np.ndarray, column: pa.Array) -> np.ndarray:
             continue
         first, texts = words.first[:-1], words.texts()
         filled = np.flatnonzero(np.diff(words.first))
-        begin, end = words.first[:-1][texts], words.first[1:][texts]
-        at = 0
-        for kind, longest in enumerate(EXPRESSIONS):
-            sums = np.concatenate(([0.0], np.cumsum(ratios[kind][_buckets(words, longest)], dtype=np.float64)))
-            out[row + filled, at] = (sums[words.first[1:]] - sums[first])[filled] / np.diff(words.first)[filled]
-            at += 1
-            for length in PASSAGES:
-                stop = np.minimum(np.arange(len(words)) + length, end)
-                start = np.maximum(stop - length, begin)
-                out[row + filled, at] = np.maximum.reduceat((sums[stop] - sums[start]) / length, first[filled])
-                at += 1
+        begin, end = first[texts], words.first[1:][texts]
+        sums = np.concatenate(([0.0], np.cumsum(ratios_of(row, words), dtype=np.float64)))
+        out[row + filled, 0] = (sums[words.first[1:]] - sums[first])[filled] / np.diff(words.first)[filled]
+        for at, length in enumerate(PASSAGES, 1):
+            stop = np.minimum(np.arange(len(words)) + length, end)
+            start = np.maximum(stop - length, begin)
+            out[row + filled, at] = np.maximum.reduceat((sums[stop] - sums[start]) / length, first[filled])
     return out
 
 
@@ -127,20 +210,74 @@ def fold(id_col: str) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5
 
 
+def _joined_ratios(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """``rows`` with the part of the model that each text needs, as ``found``.
+
+    A text is known by its hash. Should two texts share one, both get the
+    expressions of either, which changes no ratio.
+    """
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = batch.column("digest").to_numpy()
+            for row, data, offsets in byte_slices(batch.column("text")):
+                words = Words(data, offsets)
+                history, word, beginning = _expressions(words)
+                keys = np.concatenate((history ^ word, history, word, beginning)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.tile(digests[row + words.texts()], 4)), pa.array(keys)], ["digest", "key"])
+
+    rows = rows.withColumn("digest", F.xxhash64("text"))
+    wanted = rows.select("digest", "text").mapInArrow(needed, "digest bigint, key bigint").distinct()
+    found = wanted.join(table, "key").groupBy("digest").agg(F.collect_list(F.struct("key", "ratio")).alias("found"))
+    return rows.join(found, "digest", "left").drop("digest")
+
+
+def _evidence(rows: DataFrame, table: DataFrame, unknown: float, most_broadcast: int) -> DataFrame:
+    """``(doc_id, evidence)`` for every row."""
+    small = table.count() <= most_broadcast
+    if small:
+        model = table.toArrow()
+        # Keys are compared as unsigned numbers.
+        keys = model["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        shared = rows.sparkSession.sparkContext.broadcast((keys[order], model["ratio"].to_numpy()[order]))
+    else:
+        rows = _joined_ratios(rows, table)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+
+            def ratios_of(row: int, words: Words) -> np.ndarray:
+                if small:
+                    return _word_ratios(*shared.value, unknown, words)
+                found = batch.column("found").slice(row, len(words.first) - 1).flatten()
+                keys, first = np.unique(found.field("key").to_numpy().view(np.uint64), return_index=True)
+                return _word_ratios(keys, found.field("ratio").to_numpy()[first], unknown, words)
+
+            found = text_evidence(ratios_of, batch.column("text"))
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), N_FEATURES)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists.cast(pa.list_(pa.float64()))], ["doc_id", "evidence"])
+
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return stored(rows.mapInArrow(add, f"doc_id {id_type}, evidence array<double>"), "toxicity-evidence")
+
+
 def toxicity_scores(
     docs: DataFrame,
     labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     calibration_rows: int = CALIBRATION_ROWS,
+    most_broadcast: int = BROADCAST_EXPRESSIONS,
 ) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for every row of ``docs``.
 
     ``labels`` has the id and ``toxic`` (0, 1 or null). Labels of the fifth of
     the ids that ``held_out`` marks are never used; another fifth fits the
     logistic model, the rest the counts. A null text counts as empty. Where
-    one of the classes has no labelled document, every score is the share of
-    toxic labels, 0 if there are none.
+    one of the classes has no labelled words, every score is the share of
+    toxic labels, 0 if there are none. Models of more than ``most_broadcast``
+    expressions are joined with the texts.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     known = (
@@ -149,24 +286,16 @@ def toxicity_scores(
         .agg(F.max("toxic").cast("int").alias("toxic"))
     )
     known = stored(known, "toxicity-labels")
-    # Hashing the labels' side spares sorting whole texts.
-    counted = rows.filter(fold("doc_id") > 1).join(known.hint("shuffle_hash"), "doc_id")
-    ratios = expression_ratios(counted)
+    # Hashing the labels' side spares sorting whole texts; few labels spare moving the texts at all.
+    side = F.broadcast(known) if known.count() <= BROADCAST_IDS else known.hint("shuffle_hash")
+    model = expression_ratios(rows.filter(fold("doc_id") > 1).join(side, "doc_id"))
     held_out = (F.coalesce(fold("doc_id"), F.lit(1)) == 0).alias("held_out")
-    if ratios is None:
+    if model is None:
         share = known.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
         score = F.lit(float(share))
         return rows.select("doc_id", held_out, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
-    model = docs.sparkSession.sparkContext.broadcast(ratios)
 
-    def add_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = text_evidence(model.value, batch.column("text"))
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), N_FEATURES)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists.cast(pa.list_(pa.float64()))], ["doc_id", "evidence"])
-
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    evidence = stored(rows.mapInArrow(add_evidence, f"doc_id {id_type}, evidence array<double>"), "toxicity-evidence")
+    evidence = _evidence(rows, *model, most_broadcast)
     sample = (
         evidence.filter(fold("doc_id") == 1).join(known, "doc_id").orderBy(F.xxhash64("doc_id")).limit(calibration_rows)
     ).toArrow()
