@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re._constants as kind_of
 import re._parser as pattern_parser
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -93,6 +94,15 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], id_col: str = "doc_id",
     return stored(held.select("id", kinds.alias("kinds")).filter(F.size("kinds") > 0), "secret-candidates")
 
 
+#: Matches of which the positions are added up together.
+BLOCK = 128
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def rule_spans(text: Column, rule: Rule, order: int) -> Column:
     """The rule's spans in ``text``, leftmost first and not overlapping, as ``(start, order, end, kind)``.
 
@@ -118,8 +128,30 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
             .alias("spans"),
         )
 
+    # Adding to a list copies it. So spans are gathered in short blocks, and each block is then moved to its place.
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-    return F.aggregate(steps, start, add, lambda state: state["spans"])
+
+    def in_blocks(matches: Column) -> Column:
+        begins = F.sequence(F.lit(0), F.size(matches), F.lit(BLOCK))
+        return F.transform(begins, lambda begin: F.aggregate(F.slice(matches, begin + 1, BLOCK), start, add))
+
+    def in_place(blocks: Column) -> Column:
+        ends = F.aggregate(
+            blocks, F.array(F.lit(0)), lambda ends, block: F.concat(ends, F.array(F.element_at(ends, -1) + block["at"]))
+        )
+        moved = F.zip_with(
+            blocks,
+            F.slice(ends, 1, F.size(blocks)),
+            lambda block, by: F.transform(
+                block["spans"],
+                lambda s: F.struct(
+                    (s["start"] + by).alias("start"), s["order"].alias("order"), (s["end"] + by).alias("end"), s["kind"].alias("kind")
+                ),
+            ),
+        )
+        return F.flatten(moved)
+
+    return bound(bound(steps, in_blocks), in_place)
 
 
 def find_secrets(
