@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm.texts import BROADCAST_IDS, byte_slices, mix, read_table, stored, without
@@ -122,22 +122,23 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _rows_of(batches: Iterator[pa.RecordBatch]):
-    """Per run of texts: ids, bytes, offsets, and stretches whose anchors hold the texts' scope."""
+    """Per run of texts: ids, versions, bytes, offsets, and stretches whose anchors hold the texts' scope."""
     for batch in batches:
         ids = batch.column("id").to_numpy()
+        versions = batch.column("version").to_numpy()
         scopes = batch.column("scope").to_numpy().view(np.uint64)
         for row, data, offsets in byte_slices(batch.column("text")):
             text, first, last, gram = stretches(data, offsets)
-            yield ids[row + text], data, offsets[text], first, last, mix(gram ^ scopes[row + text])
+            yield ids[row + text], versions[row + text], data, offsets[text], first, last, mix(gram ^ scopes[row + text])
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, _, _, _, _, gram in _rows_of(batches):
+    for ids, *_, gram in _rows_of(batches):
         yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(ids)], ["gram", "id"])
 
 
 def _shared_stretches(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for ids, data, start, first, last, gram in _rows_of(batches):
+    for ids, versions, data, start, first, last, gram in _rows_of(batches):
         place = gram >> np.uint64(64 - FILTER_BITS)
         held = (bitmap[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1)
         chosen = np.flatnonzero(held)
@@ -147,11 +148,12 @@ def _shared_stretches(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray) ->
         strings = pa.Array.from_buffers(
             pa.binary(), len(chosen), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[take])]
         )
-        columns = [pa.array(gram[chosen].view(np.int64)), strings, pa.array(ids[chosen]), pa.array(first - start[chosen])]
-        yield pa.RecordBatch.from_arrays(columns, ["gram", "stretch", "id", "at"])
+        places = [pa.array(c) for c in (ids[chosen], versions[chosen], (first - start[chosen]).astype(np.int32))]
+        columns = [pa.array(gram[chosen].view(np.int64)), strings, *places]
+        yield pa.RecordBatch.from_arrays(columns, ["gram", "stretch", "id", "version", "at"])
 
 
-REPEAT_SCHEMA = "gram bigint, stretch_key bigint, first_begin int, last_begin int, low bigint, high bigint"
+REPEAT_SCHEMA = "stretch_key bigint, first_begin int, last_begin int, low bigint, high bigint"
 
 
 def _repeats(group: pa.Table) -> pa.RecordBatch:
@@ -188,14 +190,13 @@ def _repeats(group: pa.Table) -> pa.RecordBatch:
     last = at[np.concatenate((np.flatnonzero(new)[1:], [len(at)])) - 1] if len(at) else at
     row = owner[first]
     columns = [
-        group["gram"].to_numpy()[row],
         group["stretch_key"].to_numpy()[row],
         (first - offsets[row]).astype(np.int32),
         (last - offsets[row]).astype(np.int32),
         lowest[first],
         highest[first],
     ]
-    names = ["gram", "stretch_key", "first_begin", "last_begin", "low", "high"]
+    names = ["stretch_key", "first_begin", "last_begin", "low", "high"]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 
@@ -218,16 +219,22 @@ def _sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _repeats(pa.Table.from_batches(waiting))
 
 
+def text_version(text: Column) -> Column:
+    """A hash that tells the texts of one id apart."""
+    return F.hash(text)
+
+
 def repeated_spans(texts: DataFrame, keep_first: bool = True) -> DataFrame:
-    """``(id, spans)``: the byte ranges of each text that also stand in another one.
+    """``(id, version, spans)``: the byte ranges of each text that also stand in another one.
 
     ``texts`` has ``id`` (bigint), ``text`` and ``scope`` (bigint); only texts
     of one scope are compared. With ``keep_first`` a string is no repeat in
     the text of the smallest id that holds it. Spans may overlap. Rows without
-    an id take no part.
+    an id take no part. Different texts of one id are told apart by
+    ``version``, their ``text_version``; they are not repeats of each other.
     """
     spark = texts.sparkSession
-    texts = texts.filter(F.col("id").isNotNull()).select("id", "scope", "text")
+    texts = texts.filter(F.col("id").isNotNull()).select("id", text_version(F.col("text")).alias("version"), "scope", "text")
     grams = texts.mapInArrow(_anchors, "gram bigint, id bigint").groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b"))
     place = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
@@ -237,20 +244,20 @@ def repeated_spans(texts: DataFrame, keep_first: bool = True) -> DataFrame:
     shared = spark.sparkContext.broadcast(bitmap)
 
     found = texts.mapInArrow(
-        lambda batches: _shared_stretches(batches, shared.value), "gram bigint, stretch binary, id bigint, at bigint"
+        lambda batches: _shared_stretches(batches, shared.value), "gram bigint, stretch binary, id bigint, version int, at int"
     )
+    stretch_key = F.xxhash64("gram", "stretch").alias("stretch_key")
     # Copies of a stretch shrink to one row within each task already.
     distinct = found.groupBy("gram", "stretch").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    distinct = distinct.withColumn("stretch_key", F.xxhash64("stretch"))
+    distinct = distinct.select("*", stretch_key)
     repeats = distinct.repartition("gram").sortWithinPartitions("gram").mapInArrow(_sort_groups, REPEAT_SCHEMA)
     repeats = stored(repeats, "repeated-strings")
-    places = found.select("gram", F.xxhash64("stretch").alias("stretch_key"), "id", "at")
-    spans = places.join(repeats, ["gram", "stretch_key"])
+    spans = found.select(stretch_key, "id", "version", "at").join(repeats, "stretch_key")
     if keep_first:
         spans = spans.filter("low < id")
     begin, end = F.col("at") + F.col("first_begin"), F.col("at") + F.col("last_begin") + LENGTH
-    spans = spans.select("id", F.struct(begin.cast("int").alias("begin"), end.cast("int").alias("end")).alias("span"))
-    return stored(spans.groupBy("id").agg(F.collect_set("span").alias("spans")), "repeated-spans")
+    spans = spans.select("id", "version", F.struct(begin.cast("int").alias("begin"), end.cast("int").alias("end")).alias("span"))
+    return stored(spans.groupBy("id", "version").agg(F.collect_set("span").alias("spans")), "repeated-spans")
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,34 +285,37 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Removed is each byte within a ``LENGTH``-byte string that also begins in
     the text of a smaller id. ``kept`` is the rest as bytes, ``n_spans`` the
     number of separate stretches removed. A null text counts as empty. Texts
-    without an id are neither compared nor changed; rows repeated under one id
-    are one document.
+    without an id are neither compared nor changed; texts that share an
+    id are each compared with those of smaller ids only.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text"))
     size = F.octet_length("text").cast("bigint")
     # Whole copies need no search: all of a later copy stands in the first one.
-    digests = rows.filter(F.col("id").isNotNull() & (size >= LENGTH)).select("id", F.sha2("text", 256).alias("digest"))
-    copied = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("_last")).filter("first < _last")
+    digests = rows.filter("id IS NOT NULL").select("id", F.sha2("text", 256).alias("digest"), (size >= LENGTH).alias("long"))
+    copied = digests.filter("long").groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("_last")).filter("first < _last")
     copied = stored(copied.select("digest", "first"), "copied-texts")
-    later = stored(digests.join(copied, "digest").filter("first < id").select("id").distinct(), "later-copies")
+    later = digests.join(copied, "digest").filter("first < id").select("id").distinct()
+    # Where an id has several texts, a copy among them says nothing about the others.
+    several = digests.groupBy("id").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a < b")
+    later = stored(later.join(several, "id", "left_anti"), "later-copies")
     spans = repeated_spans(without(rows, later, "id").withColumn("scope", F.lit(0).cast("bigint")))
 
-    changed = stored(spans.select("id").union(later), "changed-texts")
+    changed = stored(spans.select("id").distinct().union(later), "changed-texts")
     whole = without(rows, changed, "id").select(
         "id", size.alias("n_bytes"), F.lit(0).cast("bigint").alias("n_removed"), F.lit(0).cast("bigint").alias("n_spans"),
         F.col("text").cast("binary").alias("kept"),
     )
 
     def only(ids: DataFrame) -> DataFrame:
-        ids = ids.select(F.col("id").alias("_id"))
+        ids = ids.select(F.col("id").alias("_id")).distinct()
         return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, F.col("id") == F.col("_id"), "left_semi")
 
     copies = only(later).select(
         "id", size.alias("n_bytes"), size.alias("n_removed"), F.lit(1).cast("bigint").alias("n_spans"),
         F.lit(b"").alias("kept"),
     )
-    cut = only(spans).join(spans, "id").mapInArrow(_cut_spans, "id bigint, n_removed bigint, n_spans bigint, kept binary")
+    cut = only(spans).withColumn("version", text_version(F.col("text"))).join(spans, ["id", "version"], "left").mapInArrow(_cut_spans, "id bigint, n_removed bigint, n_spans bigint, kept binary")
     cut = cut.select("id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", "kept")
     return whole.unionByName(copies).unionByName(cut).withColumnRenamed("id", "doc_id")
 

@@ -47,6 +47,14 @@ def test_removed_bytes_match_brute_force(spark):
         assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == want, i
 
 
+def test_texts_that_share_an_id(spark):
+    a, b, c = "alpha beta " * 9, "".join(map(chr, range(40, 120))), "x1y2z3" * 12
+    rows = [(1, a), (2, "new " + a), (2, b + "!"), (2, "short"), (3, a), (3, "short"), (4, b + c), (4, c), (5, a)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1, "k", "x") for i, t in rows], DOCS)
+    kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in remove_repeats(docs).collect())
+    assert kept == sorted([(1, a), (2, "new"), (2, b + "!"), (2, "short"), (3, ""), (3, "short"), (4, c), (4, c), (5, "")])
+
+
 def test_odd_tables(spark):
     row = (None, "x" * 90, "en", "s", 1, "k", "x")
     rows = remove_repeats(spark.createDataFrame([row, row, (1, *row[1:]), (1, *row[1:])], DOCS)).collect()
