@@ -27,6 +27,8 @@ from tally.llm.texts import BROADCAST_IDS, Words, byte_slices, mix, read_table,
 
 #: Bytes of a word that make its beginning.
 BEGINNING = 6
+#: The key of a word has this many bits of its own; those above them are its beginning's.
+OWN_BITS = 28
 #: Expressions that fewer labelled texts hold back off: so few texts may share a word by chance.
 LEAST_TEXTS = 5
 #: Lengths in words of the passages of which the most toxic one counts.
@@ -37,16 +39,17 @@ CALIBRATION_ROWS = 20_000
 #: A model of up to this many expressions (48 MB) is sent to every worker.
 BROADCAST_EXPRESSIONS = 4_000_000
 
-COUNT_SCHEMA = "history bigint, word bigint, beginning bigint, ordinary bigint, toxic bigint, texts bigint"
+COUNT_SCHEMA = "history bigint, word bigint, ordinary bigint, toxic bigint, texts bigint"
 CLASSES = ("ordinary", "toxic")
 
 
 def _expressions(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of what precedes each word, of the word, and of its beginning; the first two XORed are the pair's key."""
-    word = words.hashes()
+    beginning = words.hashes(BEGINNING) >> np.uint64(OWN_BITS) << np.uint64(OWN_BITS)
+    word = beginning | (words.hashes() >> np.uint64(64 - OWN_BITS)) | np.uint64(1)
     before = np.concatenate((np.zeros(1, np.uint64), word[:-1]))[: len(word)]
     before[words.first[:-1][np.diff(words.first) > 0]] = 0
-    return mix(before + np.uint64(1)), word, mix(words.hashes(BEGINNING) + np.uint64(2))
+    return mix(before + np.uint64(1)), word, beginning
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,21 +64,22 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = Words(data, offsets)
             if not len(words):
                 continue
-            history, word, beginning = _expressions(words)
-            pair, texts = history ^ word, words.texts()
+            history, word, _ = _expressions(words)
+            texts = words.texts()
             order = np.lexsort((word, texts))
             opens = np.zeros(len(words), np.int64)
             opens[order] = np.concatenate(([True], (word[order][1:] != word[order][:-1]) | (texts[order][1:] != texts[order][:-1])))
-            order = np.lexsort((texts, pair))
-            pair, texts = pair[order], texts[order]
-            new = np.concatenate(([True], pair[1:] != pair[:-1]))
+            # Rows with one history stand together, which compresses them well on their way.
+            order = np.lexsort((texts, word, history))
+            history, word, texts = history[order], word[order], texts[order]
+            new = np.concatenate(([True], (history[1:] != history[:-1]) | (word[1:] != word[:-1])))
             label = toxic[row + texts]
             once = new | np.concatenate(([True], texts[1:] != texts[:-1]))
             first = np.flatnonzero(new)
             counts = [np.add.reduceat((once & (label == c)).astype(np.int64), first) for c in (0, 1)]
             counts.append(np.add.reduceat(opens[order], first))
-            keys = [k[order[first]].view(np.int64) for k in (history, word, beginning)]
-            names = ["history", "word", "beginning", *CLASSES, "texts"]
+            keys = [k[first].view(np.int64) for k in (history, word)]
+            names = ["history", "word", *CLASSES, "texts"]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*keys, *counts)], names)
 
 
@@ -94,14 +98,15 @@ def expression_ratios(labelled: DataFrame) -> tuple[DataFrame, float] | None:
     """
     counted = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_count_pairs, COUNT_SCHEMA)
     sums = [F.sum(c).alias(c) for c in (*CLASSES, "texts")]
-    pairs = counted.groupBy("history", "word").agg(F.first("beginning").alias("beginning"), *sums)
+    pairs = counted.groupBy("history", "word").agg(*sums)
     pairs = stored(pairs, "toxicity-pairs")
 
     def follows(c: str) -> Column:
         return F.count_if(F.col(c) > 0).alias(c)
 
-    words = pairs.groupBy("word").agg(F.first("beginning").alias("beginning"), *map(follows, CLASSES), sums[-1])
-    words = stored(words, "toxicity-words")
+    words = pairs.groupBy("word").agg(*map(follows, CLASSES), sums[-1])
+    beginning = F.col("word").bitwiseAND(F.lit(-(1 << OWN_BITS)))
+    words = stored(words.withColumn("beginning", beginning), "toxicity-words")
     starts = words.groupBy("beginning").agg(*sums)
     total = words.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in CLASSES]).first().asDict()
     if not all(total.values()):
