@@ -10,8 +10,9 @@ text and over its most toxic passages; a logistic model turns it into a score
 between 0 and 1.
 
 The counts are Spark tables keyed by 64-bit hashes, and grow with the labelled
-documents. A small model is sent to every worker; a larger one is joined with
-the expressions of each text, which gives the same scores.
+documents. A small model is sent to every worker. Of a larger one the most
+common expressions are; the rare ones are joined with the texts that hold them,
+which gives the same scores.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.texts import BROADCAST_IDS, Words, byte_slices, mix, read_table, stored, without
+from tally.llm.texts import BROADCAST_IDS, Words, byte_slices, hash_filter, may_hold, mix, read_table, stored, without
 
 #: Bytes of a word that make its beginning.
 BEGINNING = 6
@@ -36,7 +38,7 @@ PASSAGES = (1, 4, 16)
 N_FEATURES = 1 + len(PASSAGES)
 #: The logistic model is fitted on at most this many labelled documents kept from the counts.
 CALIBRATION_ROWS = 20_000
-#: A model of up to this many expressions (48 MB) is sent to every worker.
+#: Up to this many expressions (48 MB) of a model are sent to every worker.
 BROADCAST_EXPRESSIONS = 4_000_000
 
 COUNT_SCHEMA = "history bigint, word bigint, ordinary bigint, toxic bigint, texts bigint"
@@ -90,11 +92,12 @@ def _discounts(counts: DataFrame) -> dict[str, float]:
 
 
 def expression_ratios(labelled: DataFrame) -> tuple[DataFrame, float] | None:
-    """``(key, ratio)``: log-likelihood ratios of the toxic to the ordinary model, and that of unknown words.
+    """``(key, ratio, n)``: log-likelihood ratios of the toxic to the ordinary model, and that of unknown words.
 
     ``labelled`` has ``text`` and ``toxic`` (0 or 1). A pair's ratio stands for
     itself. Without one, the ratios of the history and the word are added; a
-    word without one has that of its beginning. None if a class has no words.
+    word without one has that of its beginning. The more texts hold an
+    expression, the larger is ``n``. None if a class has no words.
     """
     counted = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_count_pairs, COUNT_SCHEMA)
     sums = [F.sum(c).alias(c) for c in (*CLASSES, "texts")]
@@ -154,24 +157,38 @@ def expression_ratios(labelled: DataFrame) -> tuple[DataFrame, float] | None:
         known.select(
             F.col("history").bitwiseXOR(F.col("word")).alias("key"),
             ratio(lambda c: seen(c, off) / F.greatest(f"{c}_all", F.lit(1)) + F.col(f"{c}_rest") * F.col(f"_{c}")).alias("ratio"),
+            both.alias("n"),
         ),
-        histories.filter(F.col("_seen") >= LEAST_TEXTS).select("history", ratio(lambda c: F.col(f"{c}_rest"))),
-        words.filter(F.col("texts") >= LEAST_TEXTS).select("word", ratio(lambda c: F.col(f"_{c}"))),
-        starts.filter(F.col("_texts") >= LEAST_TEXTS).select("beginning", ratio(lambda c: F.col(f"_{c}")) + unknown_word),
+        histories.filter(F.col("_seen") >= LEAST_TEXTS).select("history", ratio(lambda c: F.col(f"{c}_rest")), "_seen"),
+        words.filter(F.col("texts") >= LEAST_TEXTS).select("word", ratio(lambda c: F.col(f"_{c}")), "texts"),
+        starts.filter(F.col("_texts") >= LEAST_TEXTS).select("beginning", ratio(lambda c: F.col(f"_{c}")) + unknown_word, "_texts"),
     ]
     table = table[0].union(table[1]).union(table[2]).union(table[3])
-    return stored(table.select("key", F.col("ratio").cast("float").alias("ratio")), "toxicity-model"), unknown + unknown_word
+    return stored(table.select("key", F.col("ratio").cast("float").alias("ratio"), "n"), "toxicity-model"), unknown + unknown_word
 
 
-def _word_ratios(keys: np.ndarray, ratios: np.ndarray, unknown: float, words: Words) -> np.ndarray:
-    """The log-likelihood ratio of every word, from a table in order of its keys."""
+Table = tuple[np.ndarray, np.ndarray]
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` stands in the sorted ``keys``, and whether it does."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    distinct, place = np.unique(wanted, return_inverse=True)
+    at = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
+    return at[place], (keys[at] == distinct)[place]
+
+
+def _word_ratios(tables: list[Table], unknown: float, words: Words) -> np.ndarray:
+    """The log-likelihood ratio of every word, from tables in order of their keys."""
 
     def look_up(wanted: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
-        if not len(keys):
-            return np.full(len(wanted), otherwise)
-        distinct, place = np.unique(wanted, return_inverse=True)
-        at = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
-        return np.where((keys[at] == distinct)[place], ratios[at][place], otherwise)
+        found = np.broadcast_to(otherwise, len(wanted))
+        for keys, ratios in tables:
+            if len(keys):
+                at, held = _places(keys, wanted)
+                found = np.where(held, ratios[at], found)
+        return found
 
     history, word, beginning = _expressions(words)
     return look_up(history ^ word, look_up(history, 0.0) + look_up(word, look_up(beginning, unknown)))
@@ -215,49 +232,66 @@ def fold(id_col: str) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5
 
 
-def _joined_ratios(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """``rows`` with the part of the model that each text needs, as ``found``.
+def _sorted_model(table: DataFrame) -> Table:
+    """Keys, compared as unsigned numbers, and their ratios."""
+    model = table.select("key", "ratio").toArrow()
+    keys = model["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], model["ratio"].to_numpy()[order]
+
+
+def _joined_ratios(rows: DataFrame, rare: DataFrame, common: Broadcast[Table]) -> DataFrame:
+    """``rows`` with the expressions of ``rare`` that each text needs, as ``found``.
 
     A text is known by its hash. Should two texts share one, both get the
-    expressions of either, which changes no ratio.
+    expressions of either, which changes no ratio. Only expressions that may
+    be in ``rare`` are moved.
     """
+    known = rows.sparkSession.sparkContext.broadcast(hash_filter(rare.select("key")))
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests = batch.column("digest").to_numpy()
             for row, data, offsets in byte_slices(batch.column("text")):
                 words = Words(data, offsets)
+                texts = row + words.texts()
                 history, word, beginning = _expressions(words)
-                keys = np.concatenate((history ^ word, history, word, beginning)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.tile(digests[row + words.texts()], 4)), pa.array(keys)], ["digest", "key"])
+                # A pair with a ratio of its own needs no other.
+                open_ = ~_places(common.value[0], history ^ word)[1]
+                history, word, beginning, texts = history[open_], word[open_], beginning[open_], texts[open_]
+                keys, texts = np.concatenate((history ^ word, history, word, beginning)), np.tile(texts, 4)
+                chosen = may_hold(known.value, keys)
+                keys, texts = keys[chosen], texts[chosen]
+                chosen = ~_places(common.value[0], keys)[1]
+                columns = [pa.array(digests[texts[chosen]]), pa.array(keys[chosen].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["digest", "key"])
 
     rows = rows.withColumn("digest", F.xxhash64("text"))
     wanted = rows.select("digest", "text").mapInArrow(needed, "digest bigint, key bigint").distinct()
-    found = wanted.join(table, "key").groupBy("digest").agg(F.collect_list(F.struct("key", "ratio")).alias("found"))
+    found = wanted.join(rare, "key").groupBy("digest").agg(F.collect_list(F.struct("key", "ratio")).alias("found"))
     return rows.join(found, "digest", "left").drop("digest")
 
 
 def _evidence(rows: DataFrame, table: DataFrame, unknown: float, most_broadcast: int) -> DataFrame:
     """``(doc_id, evidence)`` for every row."""
-    small = table.count() <= most_broadcast
+    size = table.count()
+    small = size <= most_broadcast
     if small:
-        model = table.toArrow()
-        # Keys are compared as unsigned numbers.
-        keys = model["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        shared = rows.sparkSession.sparkContext.broadcast((keys[order], model["ratio"].to_numpy()[order]))
+        shared = rows.sparkSession.sparkContext.broadcast(_sorted_model(table))
     else:
-        rows = _joined_ratios(rows, table)
+        often = table.approxQuantile("n", [1 - most_broadcast / size], 0.001)[0]
+        shared = rows.sparkSession.sparkContext.broadcast(_sorted_model(table.filter(F.col("n") > often)))
+        rows = _joined_ratios(rows, table.filter(F.col("n") <= often).select("key", "ratio"), shared)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
 
             def ratios_of(row: int, words: Words) -> np.ndarray:
                 if small:
-                    return _word_ratios(*shared.value, unknown, words)
+                    return _word_ratios([shared.value], unknown, words)
                 found = batch.column("found").slice(row, len(words.first) - 1).flatten()
                 keys, first = np.unique(found.field("key").to_numpy().view(np.uint64), return_index=True)
-                return _word_ratios(keys, found.field("ratio").to_numpy()[first], unknown, words)
+                return _word_ratios([shared.value, (keys, found.field("ratio").to_numpy()[first])], unknown, words)
 
             found = text_evidence(ratios_of, batch.column("text"))
             lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), N_FEATURES)
@@ -281,8 +315,8 @@ def toxicity_scores(
     the ids that ``held_out`` marks are never used; another fifth fits the
     logistic model, the rest the counts. A null text counts as empty. Where
     one of the classes has no labelled words, every score is the share of
-    toxic labels, 0 if there are none. Models of more than ``most_broadcast``
-    expressions are joined with the texts.
+    toxic labels, 0 if there are none. Of a model of more than
+    ``most_broadcast`` expressions, the rarer ones are joined with the texts.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     known = (

@@ -53,8 +53,22 @@ def test_phrases_of_ordinary_words_and_models_joined_with_the_texts(spark):
     sent = by_id(toxicity.toxicity_scores(docs, labels))
     held = [(r["predicted"], int(i % 4 == 0)) for i, r in sent.items() if r["held_out"] and i < 1200]
     assert sum(p == t for p, t in held) / len(held) > 0.97
-    joined = by_id(toxicity.toxicity_scores(docs, labels, most_broadcast=0))
-    assert all(abs(joined[i]["score"] - r["score"]) < 1e-6 for i, r in sent.items())
+    for most in (0, 20):
+        joined = by_id(toxicity.toxicity_scores(docs, labels, most_broadcast=most))
+        assert all(abs(joined[i]["score"] - r["score"]) < 1e-6 for i, r in sent.items())
+
+
+def test_only_rare_expressions_of_a_large_model_are_joined(spark, monkeypatch):
+    docs = documents(spark, phrases(300, 4))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id bigint, toxic int")
+    joined, join = [], toxicity._joined_ratios
+    monkeypatch.setattr(toxicity, "_joined_ratios", lambda *args: joined.append((args, join(*args))) or joined[-1][1])
+    toxicity.toxicity_scores(docs, labels, most_broadcast=100)
+    [((_, rare, common), rows)] = joined
+    sent, left = len(common.value[0]), rare.count()
+    assert 50 < sent <= 101 and left > sent
+    # A text has 40 words, each with up to four expressions.
+    assert rows.selectExpr("avg(size(found))").first()[0] < 40
 
 
 def brute_force_ratios(rows: list[tuple[str, int]]) -> dict:
