@@ -17,11 +17,14 @@ a group, not with their pairs, and a document has a chance in each of its
 bands. Every link is checked on the whole bags of shingles, and classes are
 the connected components of the links.
 
-On request, links between the classes found so far are then searched for
-exactly. Two similar bags share a shingle among the first few of any common
-order; with the rarest first, few other bags share it. Only documents that
-have enough shingles in common with other classes take part. The work can grow
-with the square of a group of documents that are nearly similar enough.
+Links between the classes found so far are then searched for exactly. Two
+similar bags share a shingle among the first few of any common order; with the
+rarest first, few other bags share it. Only documents that have enough shingles
+in common with other classes take part. The pairs can grow with the square of a
+group of documents that are nearly similar enough, so most of them are ruled
+out by small sketches before any bags are moved: each shingle flips one bit of
+its bag's sketch, and bags differ in at least as many shingles as their sketches
+in bits.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.llm.texts import BROADCAST_IDS, Words, byte_slices, mix, read_table, stored, without
@@ -119,26 +122,49 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["id", "content", "weight", "bands"])
 
 
+def sketches(texts: np.ndarray, units: np.ndarray, weight: np.ndarray) -> pa.ListArray:
+    """The parity of the units that fall on each bit, with at least four bits per unit; the length is a power of two."""
+    size = 1 << np.ceil(np.log2(np.maximum(weight, 16) / 16)).astype(np.int64)
+    ends = np.concatenate(([0], np.cumsum(size)))
+    place = units & (64 * size[texts] - 1).astype(np.uint64)
+    bits = np.zeros(ends[-1], np.uint64)
+    np.bitwise_xor.at(bits, ends[texts] + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return pa.ListArray.from_arrays(ends.astype(np.int32), bits.view(np.int64))
+
+
+def _differing_bits(a: str, b: str) -> Column:
+    """The bits in which two sketches differ; one of twice the length is folded first."""
+    size = F.least(F.size(a), F.size(b))
+
+    def folded(sketch: str) -> Column:
+        halves = F.zip_with(F.slice(sketch, F.lit(1), size), F.slice(sketch, size + 1, size), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > size, halves).otherwise(F.col(sketch))
+
+    return F.aggregate(F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, m: n + m)
+
+
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in byte_slices(batch.column("text")):
             texts, units = weighted_shingles(Words(data, offsets))
-            ends = np.concatenate(([0], np.cumsum(np.bincount(texts, minlength=len(offsets) - 1)))).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, units.view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, len(offsets) - 1), lists], ["id", "bag"])
+            weight = np.bincount(texts, minlength=len(offsets) - 1)
+            ends = np.concatenate(([0], np.cumsum(weight))).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(ends, units.view(np.int64)), sketches(texts, units, weight)]
+            yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, len(offsets) - 1), *lists], ["id", "bag", "sketch"])
 
 
 def _bags_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The bags ``(id, bag)`` of the documents in ``ids``, a table with one column; stored."""
+    """The bags ``(id, bag, sketch)`` of the documents in ``ids``, a table with one column; stored."""
     wanted = stored(ids.distinct().toDF("_wanted"), "near-candidate-ids")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     chosen = rows.join(wanted, F.col("id") == F.col("_wanted"), "left_semi")
-    return stored(chosen.mapInArrow(_bags, "id bigint, bag array<bigint>").dropDuplicates(["id"]), "shingle-bags")
+    return stored(chosen.mapInArrow(_bags, "id bigint, bag array<bigint>, sketch array<bigint>").dropDuplicates(["id"]), "shingle-bags")
 
 
 def _links(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """The rows of ``pairs`` whose documents ``a`` and ``b`` have similar enough bags; stored."""
+    bags = bags.select("id", "bag")
     both = pairs.join(bags.toDF("b", "_b"), "b").join(bags.toDF("a", "_a"), "a")
     shared = F.size(F.array_intersect("_a", "_b"))
     alike = shared >= similarity * (F.size("_a") + F.size("_b") - shared)
@@ -208,20 +234,23 @@ def _links_between(rows: DataFrame, classed: DataFrame, similarity: float) -> Da
     meet = heads.toDF("unit", "low").join(heads.toDF("unit", "high"), "unit").filter("low < high")
     meet = meet.join(rare.toDF("unit", "low", "a", "_a"), ["unit", "low"]).join(rare.toDF("unit", "high", "b", "_b"), ["unit", "high"])
     near_size = F.least("_a", "_b") >= similarity * F.greatest("_a", "_b")
-    pairs = stored(meet.filter(near_size).select("a", "b", "low", "high").distinct(), "near-candidates")
-    return _links(pairs, bags, similarity)
+    pairs = meet.filter(near_size).select("a", "b", "low", "high", (F.col("_a") + F.col("_b")).alias("_both")).distinct()
+    sketched = bags.select("id", "sketch")
+    pairs = pairs.join(sketched.toDF("b", "_b"), "b").join(sketched.toDF("a", "_a"), "a")
+    alike = _differing_bits("_a", "_b") <= F.col("_both") * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return _links(stored(pairs.filter(alike).select("a", "b", "low", "high"), "near-candidates"), bags, similarity)
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, exact: bool = False
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, exact: bool = True
 ) -> DataFrame:
     """``(doc_id, class_id)`` for every row; ``class_id`` is the smallest id of its class.
 
     Documents are in one class if a chain of pairs of at least ``similarity``
     joins them. Texts without words, null ones among them, and rows without an
     id are classes of their own. Rows repeated under one id share their class.
-    A link is found with high probability, and surely with ``exact``, which
-    takes several times the work.
+    Every link is found. Without ``exact`` each is found with high
+    probability only, at a fraction of the work.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     signed = stored(rows.mapInArrow(_sign, "id bigint, content bigint, weight bigint, bands array<bigint>"), "signatures")

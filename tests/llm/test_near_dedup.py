@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from llm.rows import DOCS, by_id, documents
-from tally.llm.near_dedup import near_duplicates
+from tally.llm.near_dedup import _bags, _differing_bits, near_duplicates
 
 
 def bag(text: str) -> Counter:
@@ -63,10 +63,10 @@ def test_large_groups_of_several_classes_match_brute_force(spark):
         want += [len(texts) + i for i in brute_force(versions)]
         texts += versions
     assert len(set(want)) == 5 * 101
-    found = by_id(near_duplicates(documents(spark, texts), exact=True))
+    found = by_id(near_duplicates(documents(spark, texts)))
     assert [found[i]["class_id"] for i in range(len(texts))] == want
     # The linear search alone may lose a few of the 500 links, each between two versions only, but adds none.
-    found = by_id(near_duplicates(documents(spark, texts)))
+    found = by_id(near_duplicates(documents(spark, texts), exact=False))
     links = [i for i, c in enumerate(want) if c != i]
     kept = [i for i in range(len(texts)) if found[i]["class_id"] != i]
     assert set(kept) <= set(links) and all(found[i]["class_id"] == want[i] for i in kept)
@@ -79,3 +79,21 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     found = sorted((r.doc_id or 0, r.class_id) for r in near_duplicates(docs).collect())
     assert found == [(0, None), (4, 4), (4, 4), (9, 4)]
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_sketches_differ_in_no_more_bits_than_bags_in_shingles(spark):
+    pick = random.Random(5)
+    texts = []
+    for size in (3, 70, 250, 262, 500, 530):
+        words = [f"w{i}" for i in range(size)]
+        for changed in (0, 1, 5, 40):
+            texts.append(" ".join(pick.choice(words) if pick.random() < changed / size else w for w in words))
+    rows = documents(spark, texts).selectExpr("doc_id AS id", "text")
+    bags = rows.mapInArrow(_bags, "id bigint, bag array<bigint>, sketch array<bigint>")
+    pairs = bags.toDF("a", "bag_a", "_a").crossJoin(bags.toDF("b", "bag_b", "_b"))
+    pairs = pairs.filter("least(size(bag_a), size(bag_b)) >= 0.8 * greatest(size(bag_a), size(bag_b))")
+    shingles = "size(array_except(bag_a, bag_b)) + size(array_except(bag_b, bag_a)) AS shingles"
+    found = pairs.select("a", "b", _differing_bits("_a", "_b").alias("bits")).collect()
+    want = {(r.a, r.b): r.shingles for r in pairs.selectExpr("a", "b", shingles).collect()}
+    assert all(r.bits <= want[r.a, r.b] and (r.bits > 0 or not want[r.a, r.b] % 2) for r in found)
+    assert sum(r.bits for r in found) > 0.7 * sum(want.values())
