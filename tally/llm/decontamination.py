@@ -1,9 +1,9 @@
 """Benchmark items that leaked into documents, found by latent semantic retrieval.
 
 Passages of all documents and of the benchmark are TF-IDF vectors over the
-benchmark's words. A randomised singular value decomposition, fitted on a
-bounded sample of passages, maps them to a few latent dimensions, where every
-passage is compared with every benchmark passage by its cosine. Candidates
+benchmark's words. A randomised singular value decomposition of all passages
+maps them to a few latent dimensions, where every passage is compared with
+every benchmark passage by its cosine. Candidates
 count as leaks if the item's words stand in the document in order, up to small
 changes, and so do the words of its answer if it has one.
 """
@@ -22,8 +22,6 @@ from tally.llm.texts import Words, byte_slices, read_table, stored, without
 #: A passage is two neighbouring blocks of this many words.
 BLOCK = 16
 DIMENSIONS = 128
-#: The decomposition is fitted on about this many documents at most.
-SAMPLE_DOCUMENTS = 4_000
 COSINE = 0.6
 #: Share of an item's words that a leak holds in order; short items must be nearly complete.
 COVERED, COVERED_SHORT, SHORT_WORDS = 0.6, 0.9, 12
@@ -194,7 +192,7 @@ def _runs(batches: Iterator[pa.RecordBatch]):
 
 
 def prepare(rows: DataFrame, items: list[Item]) -> Search:
-    """Word weights from all documents, latent dimensions from a sample of them."""
+    """Word weights and latent dimensions from all documents."""
     search = Search(items)
     size = len(search.vocabulary)
 
@@ -225,8 +223,10 @@ def prepare(rows: DataFrame, items: list[Item]) -> Search:
         # A word is in the passage that its block begins and in the one before.
         sums[1:] += np.where((text[1:] == text[:-1])[:, None], sums[:-1].copy(), 0)
         held = np.flatnonzero(columns < size)
-        for some in np.array_split(held, len(held) // 50_000 + 1):
-            np.add.at(out, columns[some], search.weights[columns[some], None] * sums[block[some]])
+        held = held[np.argsort(columns[held], kind="stable")]
+        for some in np.array_split(held, len(held) // 10_000 + 1) if len(held) else []:
+            word, at = np.unique(columns[some], return_index=True)
+            out[word] += search.weights[word, None] * np.add.reduceat(sums[block[some]], at, axis=0)
         return len(begin)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,12 +236,10 @@ def prepare(rows: DataFrame, items: list[Item]) -> Search:
         cells = np.concatenate((out.ravel(), [passages]))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(cells))), pa.array(cells)], ["cell", "value"])
 
-    chosen = F.pmod(F.xxhash64("id"), F.lit(max(1, total))) < SAMPLE_DOCUMENTS
-    sample = rows.filter(chosen).repartition(4).mapInArrow(sketch, "cell bigint, value double")
-    cells = sample.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    cells = rows.mapInArrow(sketch, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     sums = np.zeros(size * rank + 1)
     sums[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    # The benchmark's own passages weigh as much as the sample, so their words stay apart.
+    # The benchmark's own passages weigh as much as the documents', so their words stay apart.
     own = np.zeros((size, rank))
     count_own = sum(multiply(item.words, np.array([0, item.size]), own) for item in items)
     search.fit(sums[:-1].reshape(size, rank) / max(1.0, sums[-1]) + own / count_own, test)

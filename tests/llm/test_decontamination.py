@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from llm.rows import DOCS, documents
-from tally.llm.decontamination import BLOCK, Passages, drop_contaminated, find_leaks, hashed_words, document_leaks
+from tally.llm.decontamination import BLOCK, Item, Passages, drop_contaminated, find_leaks, hashed_words, document_leaks, prepare
 
 
 def test_finds_copies_and_paraphrases_only(spark):
@@ -67,3 +67,16 @@ def test_words_around_passages_match_a_plain_search():
         for row, at in zip(held, range(skip, skip + size)):
             around = set(grid[max(0, at - margin) : at + margin + 2].ravel().tolist())
             assert set(np.flatnonzero(row).tolist()) == around - {vocabulary}
+
+
+def test_latent_dimensions_come_from_all_documents(spark):
+    # With other ids the documents stay the same, and so must the dimensions.
+    pick = random.Random(9)
+    words = [f"w{i}" for i in range(300)]
+    items = [Item(i, w, w[:0]) for i, w in enumerate(hashed_words([" ".join(pick.choices(words, k=30)) for _ in range(20)]))]
+    texts = [" ".join(pick.choices(words, k=20)) for _ in range(9000)]
+    cosines = []
+    for start in (0, 1_000_000):
+        queries = prepare(documents(spark, texts, start).selectExpr("doc_id AS id", "text"), items).queries
+        cosines.append(queries.T @ queries)
+    assert np.abs(cosines[0] - cosines[1]).max() < 1e-3
