@@ -183,7 +183,7 @@ def _word_ratios(tables: list[Table], unknown: float, words: Words) -> np.ndarra
     """The log-likelihood ratio of every word, from tables in order of their keys."""
 
     def look_up(wanted: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
-        found = np.broadcast_to(otherwise, len(wanted))
+        found = np.broadcast_to(np.asarray(otherwise, np.float32), len(wanted))
         for keys, ratios in tables:
             if len(keys):
                 at, held = _places(keys, wanted)
