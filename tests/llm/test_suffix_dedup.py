@@ -17,6 +17,17 @@ def test_suffix_order_is_that_of_sorting():
             assert order.tolist() == sorted(range(size), key=lambda i: text[i:])
 
 
+def test_suffix_order_of_some_positions():
+    pick = np.random.default_rng(5)
+    for size in (1, 2, 7, 60, 300):
+        for letters in (1, 2, 5, 250):
+            data = pick.integers(0, letters, size).astype(np.uint8)
+            wanted = pick.random(size) < 0.2
+            text = data.tobytes()
+            order = suffix_order(data, depth=size + 8, wanted=wanted)
+            assert order.tolist() == sorted(np.flatnonzero(wanted).tolist(), key=lambda i: text[i:])
+
+
 def brute_force(texts: list[str | None]) -> list[tuple[int, int, int, bytes]]:
     seen: dict[bytes, int] = {}
     found = []
