@@ -285,7 +285,7 @@ def near_duplicates(
     stars = members.join(leaders, "band").filter((F.col("id") != F.col("leader.id")) & near_size)
     stars = stars.select(F.least("id", "leader.id").alias("b"), F.greatest("id", "leader.id").alias("a"))
     order = ["band", "next1", "next2", "id"]
-    lined = shared.repartitionByRange(*order).sortWithinPartitions(*order).select("band", "id", "weight")
+    lined = shared.repartition("band").sortWithinPartitions(*order).select("band", "id", "weight")
     beside = lined.mapInArrow(lambda batches: _neighbours(batches, similarity), "b bigint, a bigint")
     pairs = stored(stars.unionByName(beside).distinct(), "near-candidates")
     links = _links(pairs, _bags_of(rows, pairs.select("a").union(pairs.select("b"))), similarity)

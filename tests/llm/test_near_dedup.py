@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from llm.rows import DOCS, by_id, documents
 from tally.llm.near_dedup import _bags, _differing_bits, near_duplicates
 
@@ -73,6 +74,13 @@ def test_large_groups_of_several_classes_match_brute_force(spark):
     assert len(kept) >= 0.9 * len(links), f"{len(kept)} of {len(links)}"
 
 
+def test_compared_pairs_do_not_depend_on_a_sample(spark, monkeypatch):
+    base = [f"w{i}" for i in range(60)]
+    docs = documents(spark, [" ".join([*base[:-1], f"end{i}"]) for i in range(20)])
+    monkeypatch.setattr(type(docs), "repartitionByRange", lambda *_: pytest.fail("the bounds of ranges come from a sample"))
+    assert {r.class_id for r in near_duplicates(docs, exact=False).collect()} == {0}
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
     row = (4, "a b c d e f g", "en", "s", 1, "k", "x")
     docs = spark.createDataFrame([row, row, (None, *row[1:]), (9, *row[1:])], DOCS)
