@@ -3,9 +3,9 @@
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``): each task
   keeps a fixed-size sketch and only sketches are merged.
 * Heavy hitters use per-task frequent-item summaries in the spirit of
-  Misra and Gries: every task counts its own terms (Arrow ``value_counts``)
-  and passes on only those above ``n_task / k``, at most ``k`` of them, so
-  the shuffle carries at most ``k`` rows per task whatever the vocabulary.
+  Misra and Gries: every task counts its terms in runs of bounded length
+  (Arrow ``value_counts``) and passes on only those above ``n_run / k``, at
+  most ``k`` of them, so memory and shuffle stay small whatever the vocabulary.
   Summing the summaries underestimates a term by at most ``N / k`` over the
   whole input of ``N`` occurrences, and never overestimates it.
 * Quantiles use ``percentile_approx`` (Greenwald–Khanna summaries merged
@@ -26,11 +26,23 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
     return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias("n_distinct"))
 
 
-def _task_summary(k: int):
+#: Terms that a task counts before it passes on their summary.
+SUMMARY_TERMS = 2_000_000
+
+
+def _task_summary(k: int, run: int = SUMMARY_TERMS):
     def summarize(batches: Iterator) -> Iterator:
         import pyarrow as pa
         import pyarrow.compute as pc
 
+        def summary(parts: list, total: int):
+            merged = pa.concat_tables(parts).group_by("term").aggregate([("cnt", "sum")])
+            kept = merged.filter(pc.greater(merged["cnt_sum"], total / k))
+            return pa.RecordBatch.from_arrays(
+                [kept["term"].combine_chunks(), kept["cnt_sum"].combine_chunks().cast(pa.int64())],
+                names=["term", "cnt"],
+            )
+
         parts = []
         total = 0
         for batch in batches:
@@ -38,13 +50,11 @@ def _task_summary(k: int):
             total += len(col) - col.null_count
             counts = pc.value_counts(col.drop_null())
             parts.append(pa.table({"term": counts.field("values"), "cnt": counts.field("counts")}))
-        if parts and total:
-            merged = pa.concat_tables(parts).group_by("term").aggregate([("cnt", "sum")])
-            kept = merged.filter(pc.greater(merged["cnt_sum"], total / k))
-            yield pa.RecordBatch.from_arrays(
-                [kept["term"].combine_chunks(), kept["cnt_sum"].combine_chunks().cast(pa.int64())],
-                names=["term", "cnt"],
-            )
+            if total >= run:
+                yield summary(parts, total)
+                parts, total = [], 0
+        if total:
+            yield summary(parts, total)
 
     return summarize
 
@@ -54,7 +64,7 @@ def heavy_hitters(terms: DataFrame, support: float = 0.001, error: float = 0.000
 
     With ``k = ceil(1 / error)`` every term with true count ``f >= support * N``
     is returned, no term with ``f < (support - error) * N`` is, and each
-    estimate lies in ``[f - error * N, f]``. Each task's summary is built on
+    estimate lies in ``[f - error * N, f]``. Summaries are built on
     Arrow batches; ``N`` is a plain count in the JVM.
     """
     k = math.ceil(1.0 / error)

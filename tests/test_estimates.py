@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from oracle import rows_of_sql
 from tally.operators import sketches
+from tally.operators.sketches import _task_summary
 from tally.plans import stations, text
 
 
@@ -67,3 +69,17 @@ def test_station_clusters(spark, data_root):
         sizes[r.cluster] = sizes.get(r.cluster, 0) + 1
     assert all(sizes[r.cluster] == r.cluster_size for r in got)
     assert all(0.0 <= r.mean_criticality <= 1.0 for r in got)
+
+
+def test_summaries_of_terms_are_passed_on_in_runs():
+    read = []
+
+    def batches():
+        for i in range(10):
+            read.append(i)
+            yield pa.RecordBatch.from_pydict({"term": ["often"] * 50 + [f"once{i}x{j}" for j in range(50)]})
+
+    summaries = _task_summary(20, run=300)(batches())
+    first = next(summaries)
+    assert read == [0, 1, 2] and first.to_pydict() == {"term": ["often"], "cnt": [150]}
+    assert [s.to_pydict()["cnt"] for s in summaries] == [[150], [150], [50]]
