@@ -203,8 +203,35 @@ def _first_units(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (unit, ids[text], classes[text])], ["unit", "id", "class"])
 
 
+def _sharing_rare_units(bags: DataFrame, classed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of bags of different classes that may be similar: ``(a, b, class_a, class_b, _both)``, ``a`` the smaller.
+
+    Of what two similar bags share, none comes before their first common unit, so each bag still has that many
+    units left there. The units left bound the size of a similar bag: the ``reach`` of a bag at a unit.
+    """
+    units = bags.join(classed, "id").select("id", "weight", "class", F.explode("bag").alias("unit"))
+    common = units.groupBy("unit").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("_low"), F.max("class").alias("_high"))
+    common = units.join(common.filter("_low < _high").select("unit", "n"), "unit")
+    left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), F.desc("unit")))
+    reach = F.floor(left * ((1 + similarity) / similarity) - F.col("weight") + 1e-6)
+    ranked = common.select("unit", "class", "id", "weight", reach.alias("reach"))
+    rare = stored(ranked.filter(F.col("reach") >= similarity * F.col("weight") - 1e-6), "rare-shingles")
+
+    # Each bag meets the classes that hold larger ones within its reach, then their members; its own class never.
+    smaller = rare.filter("reach >= weight").toDF("unit", "class_a", "a", "_a", "_reach_a")
+    heads = rare.groupBy("unit", F.col("class").alias("class_b")).agg(
+        F.min("weight").alias("_least"), F.max(F.least("weight", "reach")).alias("_most")
+    )
+    fits = (F.col("_a") <= F.col("_most")) & (F.greatest("_a", "_least") <= F.least("_reach_a", F.col("_a") / similarity + 1e-6))
+    meet = smaller.join(heads, "unit").filter((F.col("class_a") != F.col("class_b")) & fits).drop("_least", "_most")
+    larger = rare.toDF("unit", "class_b", "b", "_b", "_reach_b")
+    near_size = F.expr("_a < _b OR (_a = _b AND a < b)") & (F.col("_a") >= similarity * F.col("_b") - 1e-6)
+    near = meet.join(larger, ["unit", "class_b"]).filter(near_size & F.expr("_b <= _reach_a AND _a <= _reach_b"))
+    return near.select("a", "b", "class_a", "class_b", (F.col("_a") + F.col("_b")).alias("_both")).distinct()
+
+
 def _links_between(rows: DataFrame, classed: DataFrame, similarity: float) -> DataFrame:
-    """All links between different classes, as ``(a, b, low, high)`` with the classes of both; stored.
+    """All links between different classes, as ``(a, b, class_a, class_b)``; stored.
 
     ``classed`` has the ``id``, ``weight`` and ``class`` of one document for each distinct bag.
     """
@@ -222,23 +249,11 @@ def _links_between(rows: DataFrame, classed: DataFrame, similarity: float) -> Da
     enough = F.col("met") >= F.greatest(F.lit(1), F.floor(least / 10))
     bags = _bags_of(rows, met.join(classed, "id").filter(enough).select("id"))
 
-    units = bags.join(classed, "id").select("id", "weight", "class", F.explode("bag").alias("unit"))
-    common = units.groupBy("unit").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("_low"), F.max("class").alias("_high"))
-    common = units.join(common.filter("_low < _high").select("unit", "n"), "unit")
-    own = Window.partitionBy("id")
-    ranked = common.withColumns({"_rank": F.row_number().over(own.orderBy("n", "unit")), "_held": F.count(F.lit(1)).over(own)})
-    rare = stored(ranked.filter(F.col("_rank") <= F.col("_held") - least + 1).select("unit", "class", "id", "weight"), "rare-shingles")
-
-    # Classes meet before their members do, so members of one class are never paired.
-    heads = rare.select("unit", "class").distinct()
-    meet = heads.toDF("unit", "low").join(heads.toDF("unit", "high"), "unit").filter("low < high")
-    meet = meet.join(rare.toDF("unit", "low", "a", "_a"), ["unit", "low"]).join(rare.toDF("unit", "high", "b", "_b"), ["unit", "high"])
-    near_size = F.least("_a", "_b") >= similarity * F.greatest("_a", "_b")
-    pairs = meet.filter(near_size).select("a", "b", "low", "high", (F.col("_a") + F.col("_b")).alias("_both")).distinct()
+    pairs = _sharing_rare_units(bags, classed, similarity)
     sketched = bags.select("id", "sketch")
     pairs = pairs.join(sketched.toDF("b", "_b"), "b").join(sketched.toDF("a", "_a"), "a")
     alike = _differing_bits("_a", "_b") <= F.col("_both") * ((1 - similarity) / (1 + similarity)) + 1e-6
-    return _links(stored(pairs.filter(alike).select("a", "b", "low", "high"), "near-candidates"), bags, similarity)
+    return _links(stored(pairs.filter(alike).select("a", "b", "class_a", "class_b"), "near-candidates"), bags, similarity)
 
 
 def near_duplicates(
@@ -296,7 +311,7 @@ def near_duplicates(
     if not exact:
         return _members(signed, classed.withColumnRenamed("class", "class_id"))
     classed = stored(classed, "bag-classes")
-    joined = connected_components(_links_between(rows, classed.drop("content"), similarity), "low", "high")
+    joined = connected_components(_links_between(rows, classed.drop("content"), similarity), "class_a", "class_b")
     joined = joined.select("node", "component")
     members_of = classed.join(joined, F.col("class") == F.col("node"), "left").select(
         "content", F.coalesce("component", "class").alias("class_id")

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 from llm.rows import DOCS, by_id, documents
-from tally.llm.near_dedup import _bags, _differing_bits, near_duplicates
+from tally.llm.near_dedup import _bags, _differing_bits, _sharing_rare_units, near_duplicates
 
 
 def bag(text: str) -> Counter:
@@ -105,3 +105,22 @@ def test_sketches_differ_in_no_more_bits_than_bags_in_shingles(spark):
     want = {(r.a, r.b): r.shingles for r in pairs.selectExpr("a", "b", shingles).collect()}
     assert all(r.bits <= want[r.a, r.b] and (r.bits > 0 or not want[r.a, r.b] % 2) for r in found)
     assert sum(r.bits for r in found) > 0.7 * sum(want.values())
+
+
+def test_versions_too_far_apart_hardly_meet(spark):
+    # Each version has its own words at several places of one base text, so any two are well below the similarity.
+    pick = random.Random(7)
+    texts = []
+    for version in range(120):
+        words = [f"w{i}" for i in range(160)]
+        for at in pick.sample(range(0, 155, 5), 6):
+            words[at] = f"v{version}x{at}"
+        texts.append(" ".join(words))
+    twin = texts[0].split()
+    texts.append(" ".join([*twin[:-1], "end"]))
+    rows = documents(spark, texts).selectExpr("doc_id AS id", "text")
+    bags = rows.mapInArrow(_bags, "id bigint, bag array<bigint>, sketch array<bigint>").cache()
+    classed = bags.selectExpr("id", "CAST(size(bag) AS bigint) AS weight", "id AS class")
+    met = {frozenset((r.a, r.b)) for r in _sharing_rare_units(bags, classed, 0.8).collect()}
+    assert frozenset((0, 120)) in met
+    assert len(met) <= len(texts), f"{len(met)} of {len(texts) * (len(texts) - 1) // 2} pairs"
