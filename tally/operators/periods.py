@@ -2,7 +2,8 @@
 
 Runs are found within the days of a station first. A second step over one row
 per station and day carries them across midnight, so a station's history is
-never sorted as a whole, however long or dense it is.
+never sorted as a whole, however long or dense it is. Both steps read the runs
+within days, which are stored once, so the readings are parsed only once.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.sources.checkpoints import RoundFiles
+
 
 def full_periods(clean: DataFrame) -> DataFrame:
     """``(station_id, started_at, last_full_at, freed_at, n_moments, seconds_full)``.
@@ -37,6 +40,7 @@ def full_periods(clean: DataFrame) -> DataFrame:
         F.max_by("_full", "ts").alias("_ends_full"),
         F.max("ts").alias("_end"),
     )
+    runs = RoundFiles(clean.sparkSession, "full-periods").save(runs, "runs")
     days = runs.groupBy("station_id", "_day").agg(
         F.min("_first").alias("_day_first"),
         F.min_by("_opens_full", "_first").alias("_day_opens_full"),

@@ -154,3 +154,8 @@ def test_collocations_need_more_than_chance(spark):
     counts = [("new york", 20)] + [(f"the w{i}", 10) for i in range(30)] + [(f"a w{i}", 10) for i in range(30)]
     found = text.collocations(spark.createDataFrame(counts, "term string, freq long")).collect()
     assert [r.term for r in found] == ["new york"] and found[0].strength > 10.83
+
+
+def test_full_periods_parse_the_readings_once(spark, sf001):
+    plan = stations.full_periods(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" in plan and "readings.parquet" not in plan
