@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.sources.checkpoints import RoundFiles
+
 
 def parse_baskets(df: DataFrame, col: str = "line") -> DataFrame:
     """Adds ``basket_id`` and ``items`` parsed from ``owner,item,item,…`` lines.
@@ -30,24 +32,32 @@ def parse_baskets(df: DataFrame, col: str = "line") -> DataFrame:
 # Items per block when a large group's pairs are spread over tasks: one task
 # emits at most about PAIR_BLOCK * PAIR_BLOCK pairs of any group.
 PAIR_BLOCK = 1024
+# A task makes and counts about so many pairs of owners' items, whatever the input's size.
+TASK_PAIRS = 1 << 20
 
 
-def _block_pairs(tagged: DataFrame, group: list[str], left_cols: list[str], right_cols: list[str]) -> DataFrame:
+def _block_pairs(
+    tagged: DataFrame, group: list[str], left_cols: list[str], right_cols: list[str], tasks: int | None = None
+) -> DataFrame:
     """Joins the rows of each group with themselves, one join key per pair of blocks.
 
     ``tagged`` carries ``_blk`` (the row's block) and ``_nb`` (blocks in its
     group). A row of block ``b`` meets every block ``>= b`` on the left side
     and every block ``<= b`` on the right, so each block pair ``(bi, bj)`` with
     ``bi <= bj`` is one key of the join and lands in its own task. A group of
-    one block is a plain self-join on the group.
+    one block is a plain self-join on the group. ``tasks`` fixes the number of
+    tasks that the keys are spread over.
     """
+    keys = [*group, "_bi", "_bj"]
     left = tagged.select(
         *group, *left_cols, F.col("_blk").alias("_bi"), F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_bj")
     )
     right = tagged.select(
         *group, *right_cols, F.col("_blk").alias("_bj"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blk"))).alias("_bi")
     )
-    return left.join(right, [*group, "_bi", "_bj"])
+    if tasks:
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right, keys)
 
 
 def ordered_pair_counts(
@@ -127,18 +137,25 @@ def item_sets(pairs: DataFrame) -> DataFrame:
     return grouped.withColumn("n_items", F.size("items").cast("bigint"))
 
 
-def unordered_pair_counts(owner_item: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+def unordered_pair_counts(owner_item: DataFrame, block: int = PAIR_BLOCK, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """``(item_a, item_b, freq)``: owners whose item set holds both, ``item_a < item_b``.
 
     ``owner_item`` must be distinct ``(owner, item)`` rows. Pairs come from
     joining it with itself on the owner; an owner with more than ``block``
     items is cut into hash blocks of items and joined block pair by block
-    pair, so the pairs of one very large owner are made by many tasks.
+    pair, so the pairs of one very large owner are made by many tasks. The
+    rows are stored once under the checkpoint folder, and the join gets as
+    many tasks as there are ``task_pairs`` pairs to make.
     """
+    spark = owner_item.sparkSession
+    owner_item = RoundFiles(spark, "owner-items").save(owner_item, "rows")
+    sizes = owner_item.groupBy("owner").agg(F.count(F.lit(1)).alias("_n"))
+    made = sizes.agg(F.sum(F.col("_n").cast("double") * F.col("_n") / 2)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, int(made // task_pairs) + 1)
     # Only owners above one block need their size; the rest form one block.
     # The large owners are few unless skew is everywhere, so adaptive
     # execution can broadcast them after measuring the table.
-    large = owner_item.groupBy("owner").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > block)
+    large = sizes.filter(F.col("_n") > block)
     n_blocks = F.coalesce(F.ceil(F.col("_n") / block), F.lit(1)).cast("bigint")
     tagged = owner_item.join(large, "owner", "left").select(
         "owner",
@@ -146,7 +163,7 @@ def unordered_pair_counts(owner_item: DataFrame, block: int = PAIR_BLOCK) -> Dat
         n_blocks.alias("_nb"),
         F.pmod(F.xxhash64("item"), n_blocks).alias("_blk"),
     )
-    joined = _block_pairs(tagged, ["owner"], [F.col("item").alias("_l")], [F.col("item").alias("_r")])
+    joined = _block_pairs(tagged, ["owner"], [F.col("item").alias("_l")], [F.col("item").alias("_r")], tasks)
     # Inside one block each pair appears in both orders; across blocks once.
     kept = joined.filter((F.col("_l") != F.col("_r")) & ((F.col("_bi") < F.col("_bj")) | (F.col("_l") < F.col("_r"))))
     pairs = kept.select(F.least("_l", "_r").alias("item_a"), F.greatest("_l", "_r").alias("item_b"))

@@ -125,3 +125,11 @@ def test_large_owners_are_split_into_blocks(spark):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_id bigint, line string")
     got = ops.unordered_pair_counts(ops.basket_owner_items(ops.parse_baskets(df)), block=8)
     assert {(r.item_a, r.item_b): r.freq for r in got.collect()} == brute_unordered(lines)
+
+
+def test_pairs_are_dealt_to_tasks_by_their_number(spark):
+    lines = [f"o{i},{','.join(f'Q{i * j % 40}' for j in range(1, 30))}" for i in range(60)]
+    got = ops.unordered_pair_counts(ops.basket_owner_items(parsed(spark, lines)), task_pairs=500)
+    made = sum(len({i for i in line.split(",")[1:]}) ** 2 / 2 for line in lines)
+    assert f", {int(made // 500) + 1}), REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
+    assert {(r.item_a, r.item_b): r.freq for r in got.collect()} == brute_unordered(lines)
