@@ -263,7 +263,9 @@ def find_leaks(
     id_type = rows.schema["id"].dataType.simpleString()
     schema = f"doc_id {id_type}, item_id bigint, covered double"
     turns = -(-known.count() // ITEMS)
-    found = docs.sparkSession.createDataFrame([], schema)
+    # Rows made by the driver, even none, would start more Python workers in every executor.
+    none = [F.col("id").alias("doc_id"), F.lit(0).cast("bigint").alias("item_id"), F.lit(0.0).alias("covered")]
+    found = rows.filter(F.lit(False)).select(*none)
     for turn in range(turns):
         part = known.filter(F.pmod(F.xxhash64("item", "text"), F.lit(turns)) == turn).orderBy("item", "text").collect()
         words = hashed_words([r.text or "" for r in part])

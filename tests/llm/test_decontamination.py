@@ -80,3 +80,12 @@ def test_latent_dimensions_come_from_all_documents(spark):
         queries = prepare(documents(spark, texts, start).selectExpr("doc_id AS id", "text"), items).queries
         cosines.append(queries.T @ queries)
     assert np.abs(cosines[0] - cosines[1]).max() < 1e-3
+
+
+def test_search_reads_documents_only(spark):
+    docs = documents(spark, ["one two three"]).localCheckpoint()
+    path_of_rows = docs._jdf.queryExecution().executedPlan().toString().count("ExistingRDD")
+    for text, n in (("one two three", 1), ("", 0)):
+        leaks = find_leaks(docs, spark.createDataFrame([(1, text)], "item_id bigint, text string"))
+        assert leaks._jdf.queryExecution().executedPlan().toString().count("ExistingRDD") <= path_of_rows
+        assert leaks.count() == n
