@@ -48,7 +48,7 @@ def start_slot_criticality(
 
 
 def read_slot_criticality(spark: SparkSession, result_dir: str) -> DataFrame:
-    return latest(read_log(spark, result_dir, SLOT_SCHEMA), ["station_id", "weekday", "hour"])
+    return latest(read_log(spark, result_dir, SLOT_SCHEMA, copies=True), ["station_id", "weekday", "hour"])
 
 
 def start_reading_dedup(
@@ -92,7 +92,8 @@ def start_critical_stations(
         spark = batch.sparkSession
         append_batch(batch, f"{base}/slots", batch_id)
         current = latest(
-            read_log(spark, f"{base}/slots", SLOT_SCHEMA, before=batch_id + 1), ["station_id", "weekday", "hour"]
+            read_log(spark, f"{base}/slots", SLOT_SCHEMA, before=batch_id + 1, copies=True),
+            ["station_id", "weekday", "hour"],
         )
         best = ops.most_critical_slot(ops.critical_slots(current, threshold))
         placed = ops.attach_coordinates(best, stations).select(*[c.split()[0] for c in STATION_SCHEMA.split(", ")])

@@ -44,4 +44,4 @@ def start_term_counts(
 
 def read_term_counts(spark: SparkSession, result_dir: str) -> DataFrame:
     """The current ``(term, freq)`` table of a running or finished count."""
-    return latest(read_log(spark, result_dir, "term string, freq bigint"), ["term"])
+    return latest(read_log(spark, result_dir, "term string, freq bigint", copies=True), ["term"])
